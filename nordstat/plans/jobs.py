@@ -143,3 +143,104 @@ def mart_search_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_search_regional(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, build_search_regional(spark, folder), "mart_search_regional")
+
+
+# -- ingestion -------------------------------------------------------------------
+# Raw table written by each ingest job.
+RAW_TARGETS = {
+    "ingest_retail_bulk": "eurostat_retail_trade",
+    "ingest_ecommerce_bulk": "eurostat_ecommerce",
+    "ingest_confidence_bulk": "eurostat_consumer_confidence_bulk",
+    "ingest_buying_online": "eurostat_individuals_buying_online",
+    "ingest_confidence": "eurostat_consumer_confidence",
+    "ingest_national_stats": "national_stats_retail_trade",
+    "ingest_oecd_confidence": "oecd_consumer_confidence_no",
+    "ingest_weather": "weather_daily",
+    "ingest_search_weekly": "google_trends_nicotine_weekly",
+    "ingest_search_regional": "google_trends_nicotine_by_region",
+    "ingest_demographics_se": "folkhalsomyndigheten_nicotine",
+    "ingest_demographics_no": "ssb_nicotine_demographics_no",
+}
+
+# Landing-time column of each landed table.
+_LANDED_AT = {"stat_payloads": "requested_at", "weather_payloads": "requested_at",
+              "eurostat_wide": "extracted_at"}
+
+
+def landing_time(spark: SparkSession, folder: str, tables: tuple[str, ...]):
+    """Newest landing time over the given landed tables (one scalar to the driver).
+
+    Used as the default run timestamp: a rerun over the same landed files
+    stamps the same ``ingested_at``, so reloads are idempotent.
+    """
+    latest = None
+    for name in tables:
+        df = (_raw(spark, folder, name) if name != "eurostat_wide"
+              else spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet"))
+        value = df.agg(F.max(_LANDED_AT[name])).first()[0]
+        if value is not None and (latest is None or value > latest):
+            latest = value
+    return latest
+
+
+def _load(spark: SparkSession, rows: DataFrame, table: str, skip_empty: bool = True) -> DataFrame:
+    store = _store(spark)
+    result = store.write(rows, table, skip_empty=skip_empty)
+    return store.read(table) if result.written else rows
+
+
+def _payload_job(name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from nordstat.plans import ingest
+        source = "weather_payloads" if name == "ingest_weather" else "stat_payloads"
+        ts = landing_time(spark, folder, (source,))
+        result = getattr(ingest, name)(_raw(spark, folder, source), ts)
+        rows = result.rows
+        if name in RAW_TARGETS:
+            return _load(spark, rows, RAW_TARGETS[name])
+        return rows
+    run.__name__ = name
+    run.__doc__ = f"Run ``ingest.{name}`` over the landed payloads in ``folder``."
+    return run
+
+
+def _wide_job(name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from nordstat.plans import ingest
+        ts = landing_time(spark, folder, ("eurostat_wide",))
+        wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
+        return _load(spark, getattr(ingest, name)(wide_df, ts), RAW_TARGETS[name], skip_empty=False)
+    run.__name__ = name
+    run.__doc__ = f"Run ``ingest.{name}`` over the bulk wide extract in ``folder``."
+    return run
+
+
+ingest_retail_bulk = _wide_job("ingest_retail_bulk")
+ingest_ecommerce_bulk = _wide_job("ingest_ecommerce_bulk")
+ingest_confidence_bulk = _wide_job("ingest_confidence_bulk")
+ingest_buying_online = _payload_job("ingest_buying_online")
+ingest_confidence = _payload_job("ingest_confidence")
+ingest_retail_se = _payload_job("ingest_retail_se")
+ingest_retail_no = _payload_job("ingest_retail_no")
+ingest_retail_dk = _payload_job("ingest_retail_dk")
+ingest_retail_fi = _payload_job("ingest_retail_fi")
+ingest_national_stats = _payload_job("ingest_national_stats")
+ingest_oecd_confidence = _payload_job("ingest_oecd_confidence")
+ingest_weather = _payload_job("ingest_weather")
+ingest_search_weekly = _payload_job("ingest_search_weekly")
+ingest_search_regional = _payload_job("ingest_search_regional")
+ingest_demographics_se = _payload_job("ingest_demographics_se")
+ingest_demographics_no = _payload_job("ingest_demographics_no")
+
+
+def eurostat_wide_long(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import ingest
+    return ingest.eurostat_wide_long(spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet"))
+
+
+def stg_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
+    """E-commerce staging over the bulk extract melted by ``ingest_ecommerce_bulk``."""
+    from nordstat.plans import ingest
+    ts = landing_time(spark, folder, ("eurostat_wide",))
+    wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
+    return staging.stg_ecommerce(ingest.ingest_ecommerce_bulk(wide_df, ts))
