@@ -215,7 +215,7 @@ def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
                     F.lit("StatFin").alias("source"), stamp(run_ts).alias("ingested_at")))
 
     # Meta and data payloads of a batch whose list is empty are not rejects of their own.
-    empty_list_batches = lists.filter(F.col("_problem") == "bad_shape").select("batch_id")
+    empty_list_batches = lists.filter(F.coalesce(F.size("_list") == 0, F.lit(False))).select("batch_id")
     rejects = (_rejects(lists, F.col("_problem"))
                .unionByName(_rejects(metas.join(empty_list_batches, "batch_id", "left_anti"),
                                      F.col("_problem")))

@@ -68,12 +68,12 @@ def _weather_from(spark: SparkSession, folder: str, first_year: int | None) -> D
 
 
 # -- marts ---------------------------------------------------------------------
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore(spark)
+def _store(spark: SparkSession, folder: str) -> TableStore:
+    return TableStore.for_folder(spark, folder)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None = None) -> DataFrame:
-    store = store or _store(spark)
+def _stored(spark: SparkSession, folder: str, df: DataFrame, name: str) -> DataFrame:
+    store = _store(spark, folder)
     store.write(df, name)
     result = store.read(name)
     order = marts.MART_ORDER.get(name)
@@ -115,34 +115,34 @@ def build_weather_retail(spark: SparkSession, folder: str, retail_index: DataFra
 
 
 def mart_retail_index(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, build_retail_index(spark, folder), "mart_retail_index")
+    return _stored(spark, folder, build_retail_index(spark, folder), "mart_retail_index")
 
 
 def mart_weather_retail(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark)
+    store = _store(spark, folder)
     store.write(build_retail_index(spark, folder), "mart_retail_index")
     weather_retail = build_weather_retail(spark, folder, store.read("mart_retail_index"))
-    return _stored(spark, weather_retail, "mart_weather_retail", store)
+    return _stored(spark, folder, weather_retail, "mart_weather_retail")
 
 
 def mart_consumer_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, build_consumer_trends(spark, folder), "mart_consumer_trends")
+    return _stored(spark, folder, build_consumer_trends(spark, folder), "mart_consumer_trends")
 
 
 def mart_consumer_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, build_consumer_behavior(spark, folder), "mart_consumer_behavior")
+    return _stored(spark, folder, build_consumer_behavior(spark, folder), "mart_consumer_behavior")
 
 
 def mart_nicotine_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, build_nicotine_profiles(spark, folder), "mart_nicotine_profiles")
+    return _stored(spark, folder, build_nicotine_profiles(spark, folder), "mart_nicotine_profiles")
 
 
 def mart_search_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, build_search_weekly(spark, folder), "mart_search_weekly")
+    return _stored(spark, folder, build_search_weekly(spark, folder), "mart_search_weekly")
 
 
 def mart_search_regional(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, build_search_regional(spark, folder), "mart_search_regional")
+    return _stored(spark, folder, build_search_regional(spark, folder), "mart_search_regional")
 
 
 # -- ingestion -------------------------------------------------------------------
@@ -183,8 +183,9 @@ def landing_time(spark: SparkSession, folder: str, tables: tuple[str, ...]):
     return latest
 
 
-def _load(spark: SparkSession, rows: DataFrame, table: str, skip_empty: bool = True) -> DataFrame:
-    store = _store(spark)
+def _load(spark: SparkSession, folder: str, rows: DataFrame, table: str,
+          skip_empty: bool = True) -> DataFrame:
+    store = _store(spark, folder)
     result = store.write(rows, table, skip_empty=skip_empty)
     return store.read(table) if result.written else rows
 
@@ -197,7 +198,7 @@ def _payload_job(name: str):
         result = getattr(ingest, name)(_raw(spark, folder, source), ts)
         rows = result.rows
         if name in RAW_TARGETS:
-            return _load(spark, rows, RAW_TARGETS[name])
+            return _load(spark, folder, rows, RAW_TARGETS[name])
         return rows
     run.__name__ = name
     run.__doc__ = f"Run ``ingest.{name}`` over the landed payloads in ``folder``."
@@ -209,7 +210,8 @@ def _wide_job(name: str):
         from nordstat.plans import ingest
         ts = landing_time(spark, folder, ("eurostat_wide",))
         wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
-        return _load(spark, getattr(ingest, name)(wide_df, ts), RAW_TARGETS[name], skip_empty=False)
+        return _load(spark, folder, getattr(ingest, name)(wide_df, ts), RAW_TARGETS[name],
+                     skip_empty=False)
     run.__name__ = name
     run.__doc__ = f"Run ``ingest.{name}`` over the bulk wide extract in ``folder``."
     return run
@@ -244,3 +246,128 @@ def stg_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
     ts = landing_time(spark, folder, ("eurostat_wide",))
     wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
     return staging.stg_ecommerce(ingest.ingest_ecommerce_bulk(wide_df, ts))
+
+
+# -- builds and reports ----------------------------------------------------------
+def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish staging views and build the seven marts; one row per mart with its rows."""
+    from nordstat.plans import build
+    return build.report(spark, build.build_all_marts(spark, folder))
+
+
+def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun the full mart build; every mart is replaced again, so a rerun is idempotent."""
+    return build_all_marts(spark, folder)
+
+
+def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ingest job with one shared stamp; one row per raw table with rows and ``written``."""
+    from nordstat.plans import build
+    ts = landing_time(spark, folder, ("stat_payloads", "weather_payloads", "eurostat_wide"))
+    results, _ = build.ingest_all_sources(spark, folder, ts)
+    return build.report(spark, results, with_written=True)
+
+
+def safe_overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the national statistics into their raw table atomically and read it back."""
+    from nordstat.plans import ingest
+    ts = landing_time(spark, folder, ("stat_payloads",))
+    rows = ingest.ingest_national_stats(_raw(spark, folder, "stat_payloads"), ts).rows
+    return _load(spark, folder, rows, "national_stats_retail_trade", skip_empty=True)
+
+
+def payload_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.payload_inventory(_raw(spark, folder, "stat_payloads"),
+                                     _raw(spark, folder, "weather_payloads"))
+
+
+def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected payloads with their first reason, stored as the quarantine table."""
+    from nordstat.plans import reports
+    rejects = reports.payload_quarantine(_raw(spark, folder, "stat_payloads"),
+                                         _raw(spark, folder, "weather_payloads"))
+    return _load(spark, folder, rejects, "payload_quarantine", skip_empty=False)
+
+
+def load_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import ingest, reports
+    rows = ingest.ingest_national_stats(_raw(spark, folder, "stat_payloads")).rows
+    return reports.load_row_audit(rows)
+
+
+def dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.dimension_profile(spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet"))
+
+
+def _raw_long_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from nordstat.schemas import RAW_LONG_TABLES
+    return {name: _raw(spark, folder, name) for name in RAW_LONG_TABLES}
+
+
+def raw_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.raw_freshness(_raw_long_tables(spark, folder))
+
+
+def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.duplicate_row_report(_raw_long_tables(spark, folder))
+
+
+def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each raw table's stored schema (file footers only) with its declared schema."""
+    from nordstat.plans import reports
+    from nordstat.schemas import RAW_LONG_TABLES, raw_schema
+    from nordstat.sources.tables import table_path
+    actual = {name: spark.read.parquet(table_path(folder, name)).schema for name in RAW_LONG_TABLES}
+    declared = {name: raw_schema(name) for name in RAW_LONG_TABLES}
+    return reports.schema_report(spark, actual, declared)
+
+
+def weather_latest_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the weather loads into ``weather_daily_latest`` keyed by (city, date)."""
+    from nordstat.plans import reports
+    store = _store(spark, folder)
+    latest = reports.weather_latest(_raw(spark, folder, "weather_daily"))
+    store.write(latest, "weather_daily_latest")
+    return store.read("weather_daily_latest")
+
+
+def weather_monthly_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.weather_monthly_by_city(reports.weather_latest(_raw(spark, folder, "weather_daily")))
+
+
+def retail_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.retail_source_coverage(stg_national_retail(spark, folder),
+                                          stg_retail_trade(spark, folder))
+
+
+def retail_index_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.retail_index_yoy(build_retail_index(spark, folder))
+
+
+def search_monthly_interest(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.search_monthly_interest(build_search_weekly(spark, folder))
+
+
+def search_vs_survey(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.search_vs_survey(build_search_weekly(spark, folder),
+                                    build_nicotine_profiles(spark, folder))
+
+
+def confidence_oecd_vs_eurostat(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import ingest, reports
+    oecd = ingest.ingest_oecd_confidence(_raw(spark, folder, "stat_payloads")).rows
+    return reports.confidence_oecd_vs_eurostat(oecd, stg_confidence(spark, folder))
+
+
+def replay_national_loads(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.replay_national_loads(_raw(spark, folder, "stat_payloads"))

@@ -10,8 +10,25 @@ from __future__ import annotations
 from importlib import resources
 
 
+MART_NAMES = ("mart_retail_index", "mart_weather_retail", "mart_consumer_trends",
+              "mart_consumer_behavior", "mart_nicotine_profiles", "mart_search_weekly",
+              "mart_search_regional")
+
+
 def reference_sql() -> dict[str, str]:
-    """Map of job name -> SQL text, one entry per ``.sql`` file."""
+    """Map of job name -> SQL text, one entry per ``.sql`` file, plus the mart build counts."""
     folder = resources.files("nordstat.plans").joinpath("sql")
-    return {entry.name[:-4]: entry.read_text(encoding="utf-8")
-            for entry in folder.iterdir() if entry.name.endswith(".sql")}
+    found = {entry.name[:-4]: entry.read_text(encoding="utf-8")
+             for entry in folder.iterdir() if entry.name.endswith(".sql")}
+    found["build_all_marts"] = mart_counts_sql(found)
+    return found
+
+
+def mart_counts_sql(statements: dict[str, str]) -> str:
+    """One row per mart with the row count of that mart's statement."""
+    parts = []
+    for name in MART_NAMES:
+        body = "\n".join(line for line in statements[name].splitlines()
+                         if not line.lstrip().startswith("--"))
+        parts.append(f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({body}) AS m")
+    return "\nUNION ALL\n".join(parts)

@@ -13,6 +13,7 @@ same code works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -46,6 +47,17 @@ class TableStore:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
 
+    @classmethod
+    def for_folder(cls, spark: SparkSession, folder: str) -> "TableStore":
+        """The store of one landing folder: ``<root>/<folder name>-<hash of its path>``.
+
+        Tables derived from different landing zones never share a namespace,
+        so a merge or rebuild over one zone cannot pick up another zone's rows.
+        """
+        name = folder.rstrip("/").rsplit("/", 1)[-1] or "root"
+        digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:8]
+        return cls(spark, f"{store_root(spark)}/{name}-{digest}")
+
     # -- paths -----------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
