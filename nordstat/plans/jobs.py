@@ -371,3 +371,43 @@ def confidence_oecd_vs_eurostat(spark: SparkSession, folder: str) -> DataFrame:
 def replay_national_loads(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import reports
     return reports.replay_national_loads(_raw(spark, folder, "stat_payloads"))
+
+
+# -- analytics -------------------------------------------------------------------
+def approx_region_count(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.approx_region_count(stg_search_regional(spark, folder))
+
+
+def approx_weather_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.approx_weather_quantiles(stg_weather(spark, folder))
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.top_terms(stg_top_terms(spark, folder))
+
+
+def _weather_retail(spark: SparkSession, folder: str) -> DataFrame:
+    return build_weather_retail(spark, folder, build_retail_index(spark, folder))
+
+
+def temp_retail_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.temp_retail_correlation(_weather_retail(spark, folder))
+
+
+def retail_from_weather_model(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.retail_from_weather_model(_weather_retail(spark, folder))
+
+
+def seasonal_adjust_retail(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.seasonal_adjust_retail(build_retail_index(spark, folder))
+
+
+def search_interest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import analytics
+    return analytics.search_interest_forecast(build_search_weekly(spark, folder))

@@ -21,14 +21,31 @@ def reference_sql() -> dict[str, str]:
     found = {entry.name[:-4]: entry.read_text(encoding="utf-8")
              for entry in folder.iterdir() if entry.name.endswith(".sql")}
     found["build_all_marts"] = mart_counts_sql(found)
+    found["rebuild_after_stop"] = found["build_all_marts"]
+    found["temp_retail_correlation"] = correlation_sql(found["mart_weather_retail"])
     return found
 
 
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
+def correlation_sql(weather_retail_sql: str) -> str:
+    """Pearson correlation of temperature and retail index per country over the weather mart."""
+    return f"""
+WITH mw AS ({_strip_comments(weather_retail_sql)})
+SELECT country_code, count(*) AS n,
+       CASE WHEN count(*) < 2 OR var_pop(avg_temp_c) = 0 OR var_pop(retail_index) = 0 THEN NULL
+            ELSE corr(avg_temp_c, retail_index) END AS pearson_r
+FROM mw
+WHERE avg_temp_c IS NOT NULL AND retail_index IS NOT NULL
+GROUP BY country_code"""
+
+
 def mart_counts_sql(statements: dict[str, str]) -> str:
     """One row per mart with the row count of that mart's statement."""
     parts = []
     for name in MART_NAMES:
-        body = "\n".join(line for line in statements[name].splitlines()
-                         if not line.lstrip().startswith("--"))
+        body = _strip_comments(statements[name])
         parts.append(f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({body}) AS m")
     return "\nUNION ALL\n".join(parts)
