@@ -411,3 +411,29 @@ def seasonal_adjust_retail(spark: SparkSession, folder: str) -> DataFrame:
 def search_interest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import analytics
     return analytics.search_interest_forecast(build_search_weekly(spark, folder))
+
+
+# -- streaming -------------------------------------------------------------------
+def stream_weather_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.streaming import weather
+    return weather.monthly_weather_stream(spark, folder, _store(spark, folder))
+
+
+def stream_weather_latest(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.streaming import weather
+    return weather.latest_weather_stream(spark, folder, _store(spark, folder))
+
+
+def stream_search_weekly_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.streaming import search
+    return search.labelled_search_stream(spark, folder, _store(spark, folder))
+
+
+def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.streaming import payloads
+    return payloads.national_payload_stream(spark, folder, _store(spark, folder))
+
+
+def weather_retail_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.streaming import incremental
+    return incremental.refresh_weather_retail(spark, folder, _store(spark, folder))

@@ -23,6 +23,9 @@ def reference_sql() -> dict[str, str]:
     found["build_all_marts"] = mart_counts_sql(found)
     found["rebuild_after_stop"] = found["build_all_marts"]
     found["temp_retail_correlation"] = correlation_sql(found["mart_weather_retail"])
+    # Streaming and incremental jobs end with the same rows as their batch models.
+    found["stream_search_weekly_labels"] = found["mart_search_weekly"]
+    found["weather_retail_incremental"] = found["mart_weather_retail"]
     return found
 
 
