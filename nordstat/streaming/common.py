@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nordstat.schemas import raw_schema
@@ -24,15 +26,18 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 
 
 def checkpoint_location(spark: SparkSession, store: TableStore, query: str) -> str:
-    """Checkpoint folder of one streaming query for one store namespace.
+    """Checkpoint folder of one streaming query writing into ``store``.
 
     Under ``spark.checkpoint.dir`` when the session names it, else under the
-    store's own shared root.
+    store's own shared root. The folder is keyed by the store's location, so
+    progress recorded for one store is never resumed against another (which
+    would skip the rows that store has not seen).
     """
-    namespace = store.root.rstrip("/").rsplit("/", 1)[-1]
     base = checkpoint_dir(spark)
     if base:
-        return f"{base.rstrip('/')}/nordstat/{namespace}/{query}"
+        namespace = store.root.rstrip("/").rsplit("/", 1)[-1]
+        digest = hashlib.sha1(store.root.encode("utf-8")).hexdigest()[:12]
+        return f"{base.rstrip('/')}/nordstat/{namespace}-{digest}/{query}"
     return f"{store.root}/_checkpoints/{query}"
 
 
