@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nordstat.session import store_root
 
 _MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^v(\d{10})-[0-9a-f]{8}$")
+_VERSION = re.compile(r"^v(\d+)-[0-9a-f]{8}$")
 
 
 @dataclass(frozen=True)
