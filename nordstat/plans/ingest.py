@@ -27,6 +27,7 @@ from nordstat.lookups import (BUYING_ONLINE_DATASETS, BUYING_ONLINE_SERIES, CONF
                               OECD_LAST_PERIOD, OECD_LOCATION, OECD_SUBJECT, RETAIL_SERIES,
                               SSB_MALE_CODE, STATFIN_PREFERRED_INDUSTRY)
 from nordstat.operators import arrays, frames, jsonstat, metadata, sdmx, wide
+from nordstat.operators.joins import join_small
 from nordstat.operators.payloads import body_is_json, first_problem, pin, request_param
 
 REJECT_COLUMNS = ("payload_id", "table_name", "provider", "dataset", "reason")
@@ -94,7 +95,7 @@ def ingest_buying_online(payloads: DataFrame, run_ts=None) -> Ingested:
                         & (c["indic_is"] == BUYING_ONLINE_SERIES["indic_is"])
                         & (c["ind_type"] == BUYING_ONLINE_SERIES["ind_type"])
                         & (c["unit"] == BUYING_ONLINE_SERIES["unit"]))
-    rows = (kept.join(batch_ok, "batch_id", "left_semi")
+    rows = (join_small(kept, batch_ok, "batch_id", "left_semi")
             .select("payload_id", "batch_id", "dataset", c["geo"].alias("country_code"),
                     F.expr("try_cast(coords['time'] AS BIGINT)").alias("period"),
                     c["indic_is"].alias("indic_is"), c["ind_type"].alias("ind_type"),
@@ -204,7 +205,7 @@ def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
     datas = jsonstat.with_cube(typed.filter(F.col("_kind") == "data"))
     datas = pin(datas.withColumn("_problem", _cube_problem()), "_problem")
     usable = datas.filter(F.col("_problem").isNull()).withColumnRenamed("_table", "_t")
-    picked = usable.join(choices, ["batch_id", "_t"], "inner")
+    picked = join_small(usable, choices, ["batch_id", "_t"], "inner")
     cells = jsonstat.cube_cells(picked, _PAYLOAD_KEYS + ["_codes"])
     c = F.col("coords")
     rows = (cells.filter((c["Toimiala"] == F.col("_codes.industry"))

@@ -327,11 +327,16 @@ def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_latest_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the weather loads into ``weather_daily_latest`` keyed by (city, date)."""
+    """Merge the weather loads into the stored ``weather_daily_latest`` keyed by (city, date).
+
+    The stored table and the landed rows are merged by ``max_by(ingested_at)``,
+    so rerunning the merge over the same loads leaves the table unchanged.
+    """
     from nordstat.plans import reports
     store = _store(spark, folder)
-    latest = reports.weather_latest(_raw(spark, folder, "weather_daily"))
-    store.write(latest, "weather_daily_latest")
+    existing = store.read("weather_daily_latest") if store.exists("weather_daily_latest") else None
+    rows = _raw(spark, folder, "weather_daily").filter(F.col("date").isNotNull())
+    store.write(reports.merge_latest(existing, rows, reports.WEATHER_KEYS), "weather_daily_latest")
     return store.read("weather_daily_latest")
 
 
