@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,17 @@ from nordstat.sources.tables import read_table, read_wide
 
 log = logging.getLogger(__name__)
 
+# Independent Spark jobs submitted at once: small jobs (a few input splits
+# each) then share the executors instead of running one after another.
+CONCURRENT_JOBS = 8
+
+
+def run_concurrently(tasks: list[Callable[[], LoadResult]],
+                     workers: int = CONCURRENT_JOBS) -> list[LoadResult]:
+    """Run independent load steps from a thread pool; results keep the task order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
 STAGING_VIEWS = ("stg_retail_trade", "stg_national_retail", "stg_confidence", "stg_buying_online",
                  "stg_weather", "stg_search_weekly", "stg_search_regional", "stg_top_terms",
                  "stg_demographics")
@@ -48,7 +60,8 @@ def publish_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def build_all_marts(spark: SparkSession, folder: str, store: TableStore | None = None,
-                    on_written: Callable[[str], None] | None = None) -> list[LoadResult]:
+                    on_written: Callable[[str], None] | None = None,
+                    workers: int = CONCURRENT_JOBS) -> list[LoadResult]:
     """Publish the staging views, then build the seven marts in dependency order.
 
     ``mart_weather_retail`` reads the stored ``mart_retail_index``, so the
@@ -72,14 +85,22 @@ def build_all_marts(spark: SparkSession, folder: str, store: TableStore | None =
         ("mart_search_weekly", lambda: marts.mart_search_weekly(view("stg_search_weekly"))),
         ("mart_search_regional", lambda: marts.mart_search_regional(view("stg_search_regional"))),
     ]
-    results = []
-    for name, plan in plans:
+    def load(name: str, plan: Callable[[], DataFrame]) -> LoadResult:
         order = marts.MART_ORDER.get(name)
         df = plan()
-        results.append(store.write(df.orderBy(*order) if order else df, name))
+        result = store.write(df.orderBy(*order) if order else df, name)
         if on_written is not None:
             on_written(name)
-    return results
+        return result
+
+    # The retail index is committed before the weather mart reads it; the
+    # other marts are independent of each other.
+    first = [load(*plans[0])]
+    if len(plans) > 2:
+        rest = run_concurrently([lambda p=p: load(*p) for p in plans[1:]], workers)
+    else:
+        rest = [load(*p) for p in plans[1:]]
+    return first + rest
 
 
 def report(spark: SparkSession, results: list[LoadResult], with_written: bool = False) -> DataFrame:
@@ -91,7 +112,8 @@ def report(spark: SparkSession, results: list[LoadResult], with_written: bool =
 
 
 def ingest_all_sources(spark: SparkSession, folder: str, run_ts: dt.datetime | None,
-                       store: TableStore | None = None) -> tuple[list[LoadResult], DataFrame]:
+                       store: TableStore | None = None,
+                       workers: int = CONCURRENT_JOBS) -> tuple[list[LoadResult], DataFrame]:
     """Run every ingest job once with one shared run timestamp.
 
     Each raw table is replaced atomically; an empty result leaves the table
@@ -104,8 +126,9 @@ def ingest_all_sources(spark: SparkSession, folder: str, run_ts: dt.datetime | N
     stat = read_table(spark, folder, "stat_payloads")
     weather = read_table(spark, folder, "weather_payloads")
     wide_df = read_wide(spark, folder)
-    results, rejects = [], []
-    for name, table in RAW_TARGETS.items():
+    rejects: dict[str, DataFrame] = {}
+
+    def load(name: str, table: str) -> LoadResult:
         try:
             job = getattr(ingest, name)
             if name in ("ingest_retail_bulk", "ingest_ecommerce_bulk", "ingest_confidence_bulk"):
@@ -113,13 +136,17 @@ def ingest_all_sources(spark: SparkSession, folder: str, run_ts: dt.datetime | N
             else:
                 out = job(weather if name == "ingest_weather" else stat, run_ts)
                 rows = out.rows
-                rejects.append(out.rejects)
-            results.append(store.write(rows, table, skip_empty=True))
+                rejects[name] = out.rejects
+            return store.write(rows, table, skip_empty=True)
         except Exception:
             log.exception("ingest job %s failed; %s keeps its previous version", name, table)
-            results.append(LoadResult(table, 0, False, store.latest_path(table)))
-    quarantine = rejects[0]
-    for part in rejects[1:]:
-        quarantine = quarantine.unionByName(part)
-    store.write(quarantine.select(*ingest.REJECT_COLUMNS), "payload_quarantine")
+            return LoadResult(table, 0, False, store.latest_path(table))
+
+    results = run_concurrently([lambda n=n, t=t: load(n, t) for n, t in RAW_TARGETS.items()], workers)
+    parts = [rejects[name] for name in RAW_TARGETS if name in rejects]
+    if parts:
+        quarantine = parts[0]
+        for part in parts[1:]:
+            quarantine = quarantine.unionByName(part)
+        store.write(quarantine.select(*ingest.REJECT_COLUMNS), "payload_quarantine")
     return results, store.read("payload_quarantine")

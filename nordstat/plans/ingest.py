@@ -13,7 +13,7 @@ shuffles are the small per-batch checks (one row per payload, bodies dropped).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,23 @@ from nordstat.operators.payloads import body_is_json, first_problem, pin, reques
 REJECT_COLUMNS = ("payload_id", "table_name", "provider", "dataset", "reason")
 
 
-@dataclass
 class Ingested:
-    """Rows decoded by one job and the payloads it rejected."""
+    """Rows decoded by one job and the payloads it rejected.
 
-    rows: DataFrame
-    rejects: DataFrame
+    ``rows`` may be given as a function: its plan (which can run a size check
+    for a join) is then only built when the rows are asked for, so callers
+    that need just the rejects never pay for it.
+    """
+
+    def __init__(self, rows: DataFrame | Callable[[], DataFrame], rejects: DataFrame):
+        self._rows = rows
+        self.rejects = rejects
+
+    @property
+    def rows(self) -> DataFrame:
+        if callable(self._rows):
+            self._rows = self._rows()
+        return self._rows
 
 
 def stamp(run_ts: dt.datetime | Column | None) -> Column:
@@ -95,12 +106,13 @@ def ingest_buying_online(payloads: DataFrame, run_ts=None) -> Ingested:
                         & (c["indic_is"] == BUYING_ONLINE_SERIES["indic_is"])
                         & (c["ind_type"] == BUYING_ONLINE_SERIES["ind_type"])
                         & (c["unit"] == BUYING_ONLINE_SERIES["unit"]))
-    rows = (join_small(kept, batch_ok, "batch_id", "left_semi")
-            .select("payload_id", "batch_id", "dataset", c["geo"].alias("country_code"),
-                    F.expr("try_cast(coords['time'] AS BIGINT)").alias("period"),
-                    c["indic_is"].alias("indic_is"), c["ind_type"].alias("ind_type"),
-                    c["unit"].alias("unit"), F.col("value").alias("pct_value"),
-                    stamp(run_ts).alias("ingested_at")))
+    def rows() -> DataFrame:
+        return (join_small(kept, batch_ok, "batch_id", "left_semi")
+                .select("payload_id", "batch_id", "dataset", c["geo"].alias("country_code"),
+                        F.expr("try_cast(coords['time'] AS BIGINT)").alias("period"),
+                        c["indic_is"].alias("indic_is"), c["ind_type"].alias("ind_type"),
+                        c["unit"].alias("unit"), F.col("value").alias("pct_value"),
+                        stamp(run_ts).alias("ingested_at")))
     return Ingested(rows, _rejects(checked, F.col("_problem")))
 
 
@@ -205,15 +217,17 @@ def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
     datas = jsonstat.with_cube(typed.filter(F.col("_kind") == "data"))
     datas = pin(datas.withColumn("_problem", _cube_problem()), "_problem")
     usable = datas.filter(F.col("_problem").isNull()).withColumnRenamed("_table", "_t")
-    picked = join_small(usable, choices, ["batch_id", "_t"], "inner")
-    cells = jsonstat.cube_cells(picked, _PAYLOAD_KEYS + ["_codes"])
-    c = F.col("coords")
-    rows = (cells.filter((c["Toimiala"] == F.col("_codes.industry"))
-                         & (c["Muuttuja"] == F.col("_codes.variable"))
-                         & (c["Tiedot"] == F.col("_codes.info")))
-            .select("payload_id", "batch_id", F.lit("FI").alias("country_code"),
-                    c["Kuukausi"].alias("period"), F.col("value").alias("index_value"),
-                    F.lit("StatFin").alias("source"), stamp(run_ts).alias("ingested_at")))
+
+    def rows() -> DataFrame:
+        picked = join_small(usable, choices, ["batch_id", "_t"], "inner")
+        cells = jsonstat.cube_cells(picked, _PAYLOAD_KEYS + ["_codes"])
+        c = F.col("coords")
+        return (cells.filter((c["Toimiala"] == F.col("_codes.industry"))
+                             & (c["Muuttuja"] == F.col("_codes.variable"))
+                             & (c["Tiedot"] == F.col("_codes.info")))
+                .select("payload_id", "batch_id", F.lit("FI").alias("country_code"),
+                        c["Kuukausi"].alias("period"), F.col("value").alias("index_value"),
+                        F.lit("StatFin").alias("source"), stamp(run_ts).alias("ingested_at")))
 
     # Meta and data payloads of a batch whose list is empty are not rejects of their own.
     empty_list_batches = lists.filter(F.coalesce(F.size("_list") == 0, F.lit(False))).select("batch_id")
@@ -230,11 +244,15 @@ def ingest_national_stats(payloads: DataFrame, run_ts=None) -> Ingested:
     ts = stamp(run_ts)
     parts = [ingest_retail_se(payloads, ts), ingest_retail_no(payloads, ts),
              ingest_retail_dk(payloads, ts), ingest_retail_fi(payloads, ts)]
-    rows = parts[0].rows.select(*_NATIONAL)
     rejects = parts[0].rejects
     for part in parts[1:]:
-        rows = rows.unionByName(part.rows.select(*_NATIONAL))
         rejects = rejects.unionByName(part.rejects)
+
+    def rows() -> DataFrame:
+        out = parts[0].rows.select(*_NATIONAL)
+        for part in parts[1:]:
+            out = out.unionByName(part.rows.select(*_NATIONAL))
+        return out
     return Ingested(rows, rejects)
 
 
