@@ -442,3 +442,13 @@ def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def weather_retail_incremental(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.streaming import incremental
     return incremental.refresh_weather_retail(spark, folder, _store(spark, folder))
+
+
+def weather_partial_months(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.weather_partial_months(_weather_from(spark, folder, FIRST_YEAR))
+
+
+def search_keyword_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from nordstat.plans import reports
+    return reports.search_keyword_variants(_raw(spark, folder, "search_weekly"))

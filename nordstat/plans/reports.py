@@ -119,16 +119,17 @@ def schema_report(spark: SparkSession, actual: dict[str, StructType],
 
 
 def latest_versions(rows: DataFrame, keys: list[str], order: str = "ingested_at") -> DataFrame:
-    """One row per key: the row with the greatest ``order`` value (ties: any one of them).
+    """One row per key: the row with the greatest ``order`` value.
 
-    ``max_by`` over a struct of the whole row is a declarative aggregate, so
-    it combines map-side: repeated deliveries of a key shrink to one row per
-    task before the shuffle, unlike a ``row_number`` window.
+    Ties on ``order`` are broken by the remaining columns (the greatest row
+    wins), so the pick is the same on every run and every merge. ``max`` over
+    a struct is a declarative aggregate: repeated deliveries of a key shrink
+    to one row per task before the shuffle, unlike a ``row_number`` window.
     """
     columns = rows.columns
-    others = [c for c in columns if c not in keys]
+    others = [c for c in columns if c not in keys and c != order]
     merged = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row"))
+        F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_row"))
     return merged.select(*[F.col(c) if c in keys else F.col("_row").getField(c).alias(c)
                            for c in columns])
 
@@ -246,3 +247,43 @@ def replay_national_loads(payloads: DataFrame) -> DataFrame:
     kept = rows.drop("ingested_at").join(F.broadcast(last), "batch_id", "inner")
     return kept.select("payload_id", "batch_id", "country_code", "period", "index_value", "source",
                        F.col("_batch_ts").alias("ingested_at"))
+
+
+def weather_partial_months(stg_weather: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Months where a country's stations report fewer days than the calendar has.
+
+    The monthly weather mart sums all stations of a country and does not flag
+    incomplete months; this report shows, per country and month, how many
+    stations reported, how many of them missed days, and the fewest days seen.
+    """
+    per_station = (stg_weather.filter(F.col("year") >= first_year)
+                   .groupBy("country_code", "city", "year", "month")
+                   .agg(F.count_distinct("date").alias("_days")))
+    calendar_days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1)))).cast("bigint")
+    return (per_station.groupBy("country_code", "year", "month")
+            .agg(F.count(F.lit(1)).alias("stations"), F.min("_days").alias("min_station_days"),
+                 F.max("_days").alias("max_station_days"),
+                 F.sum(F.when(F.col("_days") < calendar_days, 1).otherwise(0)).cast("bigint")
+                 .alias("partial_stations"))
+            .select("country_code", "year", "month", calendar_days.alias("calendar_days"),
+                    "stations", "min_station_days", "max_station_days", "partial_stations",
+                    (F.col("partial_stations") > 0).alias("is_partial")))
+
+
+def search_keyword_variants(search_weekly: DataFrame) -> DataFrame:
+    """Raw search keywords that miss the exact labels only by case or surrounding spaces.
+
+    Labels match keywords exactly, so ``zyn`` or ``snus `` get no product
+    category. Each such keyword is listed per country with the known keyword
+    it folds to and the rows (and non-NULL interest rows) it carries.
+    """
+    from nordstat.functions.labels import literal_map
+    from nordstat.lookups import PRODUCT_CATEGORY
+    folded = {k.lower(): k for k in PRODUCT_CATEGORY}
+    known = F.try_element_at(literal_map(folded), F.lower(F.trim("keyword")))
+    return (search_weekly.withColumn("matches_keyword", known)
+            .filter(F.col("matches_keyword").isNotNull()
+                    & ~F.col("keyword").isin(*PRODUCT_CATEGORY))
+            .groupBy("country_code", "keyword", "matches_keyword")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count("search_interest").alias("rows_with_interest")))

@@ -113,3 +113,33 @@ def test_latest_version_prefers_newest_load(spark):
                                "city string, date string, v double, ingested_at timestamp")
     out = reports.latest_versions(df, ["city", "date"]).collect()
     assert [(r.v, r.ingested_at.year, r.ingested_at.month) for r in out] == [(2.0, 2026, 2)]
+
+
+def test_latest_version_tie_break_is_deterministic(spark):
+    # Made-up rows: two versions of one day with the same load time.
+    df = spark.createDataFrame([("a", "2020-01-01", 1.0, TS), ("a", "2020-01-01", 3.0, TS),
+                                ("a", "2020-01-01", 2.0, TS)],
+                               "city string, date string, v double, ingested_at timestamp")
+    for parts in (1, 3):
+        out = reports.latest_versions(df.repartition(parts), ["city", "date"]).collect()
+        assert [r.v for r in out] == [3.0]
+
+
+def test_latest_weather_matches_brute_force(spark):
+    import pyarrow.parquet as pq
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    rows = pq.read_table(f"{folder}/weather_daily.parquet").to_pylist()
+    newest = {}
+    for r in rows:
+        if r["date"] is None:
+            continue
+        key = (r["city"], r["date"])
+        if key not in newest or r["ingested_at"] > newest[key]:
+            newest[key] = r["ingested_at"]
+    from nordstat.sources.tables import read_table
+    got = reports.weather_latest(read_table(spark, folder, "weather_daily")).collect()
+    assert len(got) == len(newest)
+    assert all(r.ingested_at == newest[(r.city, r.date)].replace(tzinfo=None) or
+               r.ingested_at.replace(tzinfo=None) == newest[(r.city, r.date)].astimezone(dt.timezone.utc).replace(tzinfo=None)
+               for r in got)
