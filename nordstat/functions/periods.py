@@ -45,3 +45,24 @@ def nan_to_null(c: str | Column) -> Column:
     """NaN is not NULL in Spark (and compares greater than any number); make it NULL."""
     x = _col(c)
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
+
+
+def date_at_offset(ts: Column | None = None, hours: int = 1) -> Column:
+    """The calendar date at a fixed offset from UTC (no daylight saving).
+
+    The default end date of weather requests is "today" at UTC+1; with the
+    session in UTC this is ``to_date(ts + hours)``.
+    """
+    base = F.current_timestamp() if ts is None else ts
+    return F.to_date(base + F.make_interval(hours=F.lit(hours)))
+
+
+def in_date_range(day: str | Column, start: str | None = None, end: str | Column | None = None) -> Column:
+    """Inclusive date-range test; a missing bound is open."""
+    d = _col(day).cast("date")
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (d >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (d <= (end if isinstance(end, Column) else F.lit(end).cast("date")))
+    return cond

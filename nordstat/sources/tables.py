@@ -7,6 +7,7 @@ declared schema when one exists so filters and column pruning reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nordstat.schemas import RAW_DDL, raw_schema
 
@@ -31,3 +32,23 @@ def read_payloads(spark: SparkSession, folder: str, name: str = "stat_payloads")
 def read_wide(spark: SparkSession, folder: str, name: str = "eurostat_wide") -> DataFrame:
     """The bulk wide extract; period columns are discovered from the file footer."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per landed response file: ``(file_path, body)``.
+
+    For responses saved one JSON document per file (``path`` may be a folder
+    or a glob). Each file is read whole into one row, so one response must
+    fit in one task; decoding then runs per row like the Parquet payload tables.
+    """
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")))
+
+
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A bulk wide extract saved as CSV with a header; period columns are cast to double."""
+    from nordstat.operators.wide import period_columns
+    df = spark.read.option("header", True).csv(path)
+    periods = period_columns(df.columns)
+    return df.select(*[F.col(f"`{c}`").cast("double").alias(c) if c in periods else F.col(f"`{c}`")
+                       for c in df.columns])

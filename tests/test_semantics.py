@@ -143,3 +143,36 @@ def test_latest_weather_matches_brute_force(spark):
     assert all(r.ingested_at == newest[(r.city, r.date)].replace(tzinfo=None) or
                r.ingested_at.replace(tzinfo=None) == newest[(r.city, r.date)].astimezone(dt.timezone.utc).replace(tzinfo=None)
                for r in got)
+
+
+def test_date_at_offset_and_range(spark):
+    from nordstat.functions.periods import date_at_offset, in_date_range
+    late = dt.datetime(2025, 12, 31, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(late, "2025-12-31"), (late, "2026-01-02")], "ts timestamp, d string")
+    rows = df.select(date_at_offset(F.col("ts")).alias("end"),
+                     in_date_range("d", "2014-01-01", date_at_offset(F.col("ts"))).alias("ok")).collect()
+    assert [r.end for r in rows] == [dt.date(2026, 1, 1)] * 2
+    assert [r.ok for r in rows] == [True, False]
+
+
+def test_catalog_tags_requested_keywords(spark):
+    from nordstat.operators.catalog import attach_catalog, search_catalog
+    df = spark.createDataFrame([("SE", "snus"), ("SE", "nikotinposer"), ("FI", "ZYN")],
+                               "country_code string, keyword string")
+    out = {(r.country_code, r.keyword): r.in_catalog
+           for r in attach_catalog(df, search_catalog(spark), ["country_code", "keyword"]).collect()}
+    assert out == {("SE", "snus"): True, ("SE", "nikotinposer"): False, ("FI", "ZYN"): True}
+
+
+def test_landed_files_decode_like_payload_rows(spark, tmp_path):
+    from nordstat.plans import ingest
+    from nordstat.sources.tables import read_landed_files
+    body = '{"columns":["date","snus"],"data":[["2020-01-05",7]]}'
+    (tmp_path / "se.json").write_text(body)
+    files = read_landed_files(spark, str(tmp_path))
+    payloads = files.select(F.lit(1).cast("bigint").alias("payload_id"), F.lit(1).cast("bigint").alias("batch_id"),
+                            F.lit("trends").alias("provider"), F.lit("interest_over_time").alias("dataset"),
+                            F.lit("geo=SE").alias("request"), F.lit(TS).alias("requested_at"),
+                            F.lit(200).cast("bigint").alias("status"), "body")
+    rows = ingest.ingest_search_weekly(payloads, TS).rows.collect()
+    assert [(r.keyword, r.search_interest, r.country_code) for r in rows] == [("snus", 7, "SE")]
