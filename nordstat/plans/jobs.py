@@ -190,49 +190,116 @@ def _load(spark: SparkSession, folder: str, rows: DataFrame, table: str,
     return store.read(table) if result.written else rows
 
 
-def _payload_job(name: str):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        from nordstat.plans import ingest
-        source = "weather_payloads" if name == "ingest_weather" else "stat_payloads"
-        ts = landing_time(spark, folder, (source,))
-        result = getattr(ingest, name)(_raw(spark, folder, source), ts)
-        rows = result.rows
-        if name in RAW_TARGETS:
-            return _load(spark, folder, rows, RAW_TARGETS[name])
-        return rows
-    run.__name__ = name
-    run.__doc__ = f"Run ``ingest.{name}`` over the landed payloads in ``folder``."
-    return run
-
-
-def _wide_job(name: str):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        from nordstat.plans import ingest
-        ts = landing_time(spark, folder, ("eurostat_wide",))
-        wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
-        return _load(spark, folder, getattr(ingest, name)(wide_df, ts), RAW_TARGETS[name],
-                     skip_empty=False)
-    run.__name__ = name
-    run.__doc__ = f"Run ``ingest.{name}`` over the bulk wide extract in ``folder``."
-    return run
-
-
-ingest_retail_bulk = _wide_job("ingest_retail_bulk")
-ingest_ecommerce_bulk = _wide_job("ingest_ecommerce_bulk")
-ingest_confidence_bulk = _wide_job("ingest_confidence_bulk")
-ingest_buying_online = _payload_job("ingest_buying_online")
-ingest_confidence = _payload_job("ingest_confidence")
-ingest_retail_se = _payload_job("ingest_retail_se")
-ingest_retail_no = _payload_job("ingest_retail_no")
-ingest_retail_dk = _payload_job("ingest_retail_dk")
-ingest_retail_fi = _payload_job("ingest_retail_fi")
-ingest_national_stats = _payload_job("ingest_national_stats")
-ingest_oecd_confidence = _payload_job("ingest_oecd_confidence")
-ingest_weather = _payload_job("ingest_weather")
-ingest_search_weekly = _payload_job("ingest_search_weekly")
-ingest_search_regional = _payload_job("ingest_search_regional")
-ingest_demographics_se = _payload_job("ingest_demographics_se")
-ingest_demographics_no = _payload_job("ingest_demographics_no")
+def _ingest_payloads(spark: SparkSession, folder: str, decoder, source: str = "stat_payloads",
+                     table: str | None = None) -> DataFrame:
+    """Decode one payload table with ``decoder``; load the rows into ``table`` if any."""
+    ts = landing_time(spark, folder, (source,))
+    rows = decoder(_raw(spark, folder, source), ts).rows
+    return _load(spark, folder, rows, table) if table else rows
+
+
+def _ingest_wide(spark: SparkSession, folder: str, melt, table: str) -> DataFrame:
+    """Melt the bulk wide extract with ``melt`` and replace ``table`` with the result."""
+    ts = landing_time(spark, folder, ("eurostat_wide",))
+    wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
+    return _load(spark, folder, melt(wide_df, ts), table, skip_empty=False)
+
+
+def ingest_retail_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk retail extract -> ``eurostat_retail_trade`` (rows and schema replaced)."""
+    from nordstat.plans import ingest
+    return _ingest_wide(spark, folder, ingest.ingest_retail_bulk, RAW_TARGETS["ingest_retail_bulk"])
+
+
+def ingest_ecommerce_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk e-commerce extract -> ``eurostat_ecommerce`` (rows and schema replaced)."""
+    from nordstat.plans import ingest
+    return _ingest_wide(spark, folder, ingest.ingest_ecommerce_bulk, RAW_TARGETS["ingest_ecommerce_bulk"])
+
+
+def ingest_confidence_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk survey extract -> ``eurostat_consumer_confidence_bulk``."""
+    from nordstat.plans import ingest
+    return _ingest_wide(spark, folder, ingest.ingest_confidence_bulk, RAW_TARGETS["ingest_confidence_bulk"])
+
+
+def ingest_buying_online(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly online-buying shares from JSON-stat payloads -> ``eurostat_individuals_buying_online``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_buying_online, table=RAW_TARGETS["ingest_buying_online"])
+
+
+def ingest_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly consumer confidence from JSON-stat payloads -> ``eurostat_consumer_confidence``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_confidence, table=RAW_TARGETS["ingest_confidence"])
+
+
+def ingest_retail_se(spark: SparkSession, folder: str) -> DataFrame:
+    """Swedish retail volume rows decoded from the landed payloads."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_retail_se, table=None)
+
+
+def ingest_retail_no(spark: SparkSession, folder: str) -> DataFrame:
+    """Norwegian retail volume rows decoded from the landed payloads."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_retail_no, table=None)
+
+
+def ingest_retail_dk(spark: SparkSession, folder: str) -> DataFrame:
+    """Danish retail volume rows decoded from the landed payloads."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_retail_dk, table=None)
+
+
+def ingest_retail_fi(spark: SparkSession, folder: str) -> DataFrame:
+    """Finnish retail volume rows decoded from the landed payloads."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_retail_fi, table=None)
+
+
+def ingest_national_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """All four national retail sources -> ``national_stats_retail_trade``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_national_stats, table=RAW_TARGETS["ingest_national_stats"])
+
+
+def ingest_oecd_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Norwegian OECD confidence from SDMX-JSON -> ``oecd_consumer_confidence_no``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_oecd_confidence, table=RAW_TARGETS["ingest_oecd_confidence"])
+
+
+def ingest_search_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly search interest frames -> ``google_trends_nicotine_weekly``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_search_weekly, table=RAW_TARGETS["ingest_search_weekly"])
+
+
+def ingest_search_regional(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional search interest frames -> ``google_trends_nicotine_by_region``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_search_regional, table=RAW_TARGETS["ingest_search_regional"])
+
+
+def ingest_demographics_se(spark: SparkSession, folder: str) -> DataFrame:
+    """Swedish survey cubes -> ``folkhalsomyndigheten_nicotine``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_demographics_se, table=RAW_TARGETS["ingest_demographics_se"])
+
+
+def ingest_demographics_no(spark: SparkSession, folder: str) -> DataFrame:
+    """Norwegian survey cubes -> ``ssb_nicotine_demographics_no``."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_demographics_no, table=RAW_TARGETS["ingest_demographics_no"])
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather responses -> ``weather_daily`` (written when any station loaded)."""
+    from nordstat.plans import ingest
+    return _ingest_payloads(spark, folder, ingest.ingest_weather, "weather_payloads",
+                            RAW_TARGETS["ingest_weather"])
 
 
 def eurostat_wide_long(spark: SparkSession, folder: str) -> DataFrame:
