@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordstat.lookups import FIRST_YEAR
+from nordstat.operators.joins import join_small
 
 
 def approx_region_count(stg_search_regional: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -76,7 +77,7 @@ def retail_from_weather_model(weather_retail: DataFrame) -> DataFrame:
     means = rows.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
         F.avg("y").alias("my"))
-    centred = rows.join(means, "country_code").select(
+    centred = join_small(rows, means, "country_code").select(
         "country_code", "n", "m1", "m2", "my",
         (F.col("x1") - F.col("m1")).alias("d1"), (F.col("x2") - F.col("m2")).alias("d2"),
         (F.col("y") - F.col("my")).alias("dy"))
@@ -154,7 +155,7 @@ def search_interest_forecast(search_weekly_mart: DataFrame, horizon: int = 4,
         F.avg("search_interest").alias("interest"))
     weekly = weekly.withColumn("_w", F.floor(F.datediff("week_start", F.lit("1970-01-04")) / 7))
     last = weekly.groupBy(*keys).agg(F.max("_w").alias("_last"), F.max("week_start").alias("_last_week"))
-    recent = weekly.join(last, keys).filter(F.col("_w") > F.col("_last") - history_weeks)
+    recent = join_small(weekly, last, keys).filter(F.col("_w") > F.col("_last") - history_weeks)
     fit = recent.groupBy(*keys, "_last", "_last_week").agg(
         F.regr_slope("interest", "_w").alias("slope"),
         F.regr_intercept("interest", "_w").alias("intercept"),

@@ -26,6 +26,7 @@ def reference_sql() -> dict[str, str]:
     # Streaming and incremental jobs end with the same rows as their batch models.
     found["stream_search_weekly_labels"] = found["mart_search_weekly"]
     found["weather_retail_incremental"] = found["mart_weather_retail"]
+    found["confidence_oecd_vs_eurostat"] = oecd_vs_eurostat_sql(found["ingest_oecd_confidence"])
     return found
 
 
@@ -52,3 +53,14 @@ def mart_counts_sql(statements: dict[str, str]) -> str:
         body = _strip_comments(statements[name])
         parts.append(f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({body}) AS m")
     return "\nUNION ALL\n".join(parts)
+
+
+def oecd_vs_eurostat_sql(oecd_sql: str) -> str:
+    """Norway's monthly confidence from the OECD decoder and the Eurostat raw table, full outer."""
+    return f"""
+WITH oecd AS ({_strip_comments(oecd_sql)}),
+o AS (SELECT period, avg(confidence_value) AS oecd_value FROM oecd GROUP BY period),
+e AS (SELECT period, avg(pct_value) AS eurostat_value FROM consumer_confidence
+      WHERE country_code = 'NO' AND pct_value IS NOT NULL GROUP BY period)
+SELECT coalesce(o.period, e.period) AS period, o.oecd_value, e.eurostat_value
+FROM o FULL OUTER JOIN e ON o.period = e.period"""

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI semantics (bad casts fail
-# loudly instead of becoming NULL) and adaptive execution for runtime
-# re-planning of joins, partition counts and skew.
+# loudly instead of becoming NULL), adaptive execution for runtime
+# re-planning of joins, partition counts and skew, and footer-only aggregates.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # MIN/MAX/COUNT over Parquet answered from file footers (landing times, load counts).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 STORE_ROOT_CONF = "spark.nordstat.store.root"
