@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from importlib import resources
 
-
 MART_NAMES = ("mart_retail_index", "mart_weather_retail", "mart_consumer_trends",
               "mart_consumer_behavior", "mart_nicotine_profiles", "mart_search_weekly",
               "mart_search_regional")
 
 
 def reference_sql() -> dict[str, str]:
-    """Map of job name -> SQL text, one entry per ``.sql`` file, plus the mart build counts."""
+    """Map of job name -> SQL text: one entry per ``.sql`` file, plus statements composed from them."""
     folder = resources.files("nordstat.plans").joinpath("sql")
     found = {entry.name[:-4]: entry.read_text(encoding="utf-8")
              for entry in folder.iterdir() if entry.name.endswith(".sql")}
@@ -27,9 +26,55 @@ def reference_sql() -> dict[str, str]:
     found["stream_search_weekly_labels"] = found["mart_search_weekly"]
     found["weather_retail_incremental"] = found["mart_weather_retail"]
     found["confidence_oecd_vs_eurostat"] = oecd_vs_eurostat_sql(found["ingest_oecd_confidence"])
+    national = national_sql(found)
+    found["ingest_national_stats"] = national
+    found["safe_overwrite_load"] = national
+    found["load_row_audit"] = (f"SELECT batch_id, source, count(*) AS rows FROM ({national}) AS n "
+                               "GROUP BY batch_id, source")
+    found["stream_payload_ingest"] = (
+        "SELECT n.payload_id, n.batch_id, n.country_code, n.period, n.index_value, n.source, "
+        f"s.requested_at AS ingested_at FROM ({national}) AS n "
+        "JOIN stat_payloads s ON s.payload_id = n.payload_id")
+    found["replay_national_loads"] = replay_sql(national)
+    found["ingest_all_sources"] = ingest_counts_sql(found)
     return found
 
 
+NATIONAL_PARTS = ("ingest_retail_se", "ingest_retail_no", "ingest_retail_dk", "ingest_retail_fi")
+
+
+def national_sql(statements: dict[str, str]) -> str:
+    """Union of the four national retail decoders."""
+    return "\nUNION ALL\n".join(
+        f"SELECT * FROM ({_strip_comments(statements[name])}) AS {name.rsplit('_', 1)[-1]}"
+        for name in NATIONAL_PARTS)
+
+
+def replay_sql(national: str) -> str:
+    """Rows of the last fetch run (by earliest national request time) that has national rows."""
+    return f"""
+WITH n AS ({national}),
+t AS (SELECT batch_id, min(requested_at) AS run_ts FROM stat_payloads
+      WHERE (provider = 'eurostat' AND dataset = 'sts_trtu_m') OR (provider = 'ssb' AND dataset = '07129')
+         OR (provider = 'dst' AND dataset = 'DETA212A') OR (provider = 'statfin' AND dataset = 'vkm')
+      GROUP BY batch_id),
+last AS (SELECT t.batch_id, t.run_ts FROM t WHERE t.batch_id IN (SELECT batch_id FROM n)
+         ORDER BY t.run_ts DESC, t.batch_id DESC LIMIT 1)
+SELECT n.payload_id, n.batch_id, n.country_code, n.period, n.index_value, n.source,
+       last.run_ts AS ingested_at
+FROM n JOIN last ON last.batch_id = n.batch_id"""
+
+
+def ingest_counts_sql(statements: dict[str, str]) -> str:
+    """Rows each ingest job writes to its raw table, and whether it writes at all."""
+    from nordstat.plans.jobs import RAW_TARGETS
+    parts = []
+    for job, table in RAW_TARGETS.items():
+        parts.append(f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+                     f"count(*) > 0 AS written FROM ({_strip_comments(statements[job])}) AS q")
+    return "\nUNION ALL\n".join(parts)
+
+
 def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
