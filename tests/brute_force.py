@@ -311,3 +311,109 @@ def weather(rows, ts):
             code = None if code is None or code[i] is None else int(code[i])
             out.append((r["payload_id"], day, *vals, code, r["city"], r["country_code"], ts))
     return out
+
+
+def _reason(row, shape_ok, unknown=lambda doc: False):
+    if row["status"] != 200:
+        return "http_status"
+    if not parses(row["body"]):
+        return "malformed_json"
+    doc = json.loads(row["body"])
+    if not shape_ok(doc):
+        return "bad_shape"
+    if unknown(doc):
+        return "unknown_code"
+    return None
+
+
+def _series_ok(doc):
+    root = _root(doc) if isinstance(doc, dict) else None
+    return isinstance(root, dict) and isinstance((root.get("dimension") or {}).get("Tid"), dict) \
+        and isinstance(root.get("value"), list)
+
+
+def _fhm_ok(doc):
+    c = cube(doc)
+    need = {"Användning av tobaks- och nikotinprodukter", "Andel och konfidensintervall", "Ålder", "Kön", "År"}
+    return c is not None and need <= set(c[0]) and isinstance(c[3], list) and len(c[3]) == math.prod(c[1])
+
+
+def _fhm_unknown(doc):
+    return any(co[dim] not in allowed for co, _, _ in cells(*cube(doc)) for dim, allowed in FHM.values())
+
+
+def _no_survey_ok(doc):
+    c = cube(doc)
+    return c is not None and {"Kjonn", "Alder", "ContentsCode", "Tid"} <= set(c[0]) \
+        and isinstance(c[3], list) and len(c[3]) >= math.prod(c[1])
+
+
+def _frame_ok(first=None, width=None):
+    def ok(doc):
+        if not isinstance(doc, dict) or not isinstance(doc.get("columns"), list) or not isinstance(doc.get("data"), list):
+            return False
+        if first is not None and (not doc["columns"] or doc["columns"][0] != first):
+            return False
+        return width is None or len(doc["columns"]) == width
+    return ok
+
+
+def _sdmx_ok(doc):
+    data = doc.get("data") if isinstance(doc, dict) else None
+    return isinstance(data, dict) and bool(data.get("structures")) and bool(data.get("dataSets")) \
+        and isinstance(data["structures"], list) and isinstance(data["dataSets"], list)
+
+
+def _weather_ok(doc):
+    daily = doc.get("daily") if isinstance(doc, dict) else None
+    if not isinstance(daily, dict) or not isinstance(daily.get("time"), list):
+        return False
+    return all(not isinstance(v, list) or len(v) == len(daily["time"]) for v in daily.values())
+
+
+def quarantine(stat_rows, weather_rows):
+    """(payload_id, table_name, provider, dataset, reason) of every rejected payload."""
+    rules = {
+        ("eurostat", "isoc_ec_ibuy"): lambda d: cube(d) is not None,
+        ("eurostat", "isoc_ec_ib20"): lambda d: cube(d) is not None,
+        ("eurostat", "ei_bsco_m"): lambda d: cube(d) is not None,
+        ("eurostat", "sts_trtu_m"): lambda d: cube(d) is not None,
+        ("ssb", "07129"): _series_ok,
+        ("dst", "DETA212A"): _series_ok,
+        ("ssb", "07692"): _no_survey_ok,
+        ("oecd", "MEI"): _sdmx_ok,
+        ("trends", "interest_over_time"): _frame_ok(first="date"),
+        ("trends", "interest_by_region"): _frame_ok(width=2),
+    }
+    out = []
+    empty_list_runs = set()
+    for r in stat_rows:
+        if r["provider"] == "statfin" and r["request"] == "list" and r["status"] == 200 and parses(r["body"]):
+            doc = json.loads(r["body"])
+            if isinstance(doc, list) and not doc:
+                empty_list_runs.add(r["batch_id"])
+    for r in stat_rows:
+        key = (r["provider"], r["dataset"])
+        if r["provider"] == "fhm":
+            reason = _reason(r, _fhm_ok, _fhm_unknown)
+        elif r["provider"] == "statfin" and r["dataset"] == "vkm":
+            kind = r["request"].split(":")[0]
+            if kind == "list":
+                reason = _reason(r, lambda d: isinstance(d, list) and len(d) > 0)
+            elif r["batch_id"] in empty_list_runs:
+                reason = None
+            elif kind == "meta":
+                reason = _reason(r, lambda d: isinstance(d, dict) and isinstance(d.get("variables"), list))
+            else:
+                reason = _reason(r, lambda d: cube(d) is not None)
+        elif key in rules:
+            reason = _reason(r, rules[key])
+        else:
+            reason = None
+        if reason:
+            out.append((r["payload_id"], "stat_payloads", r["provider"], r["dataset"], reason))
+    for r in weather_rows:
+        reason = _reason(r, _weather_ok)
+        if reason:
+            out.append((r["payload_id"], "weather_payloads", "weather", None, reason))
+    return out

@@ -122,3 +122,13 @@ def test_unknown_survey_code_rejects_payload(spark):
     result = ingest.ingest_demographics_se(df, RUN_TS)
     assert [(r.payload_id, r.reason) for r in result.rejects.collect()] == [(0, "unknown_code")]
     assert [(r.payload_id, r.age_group, r.pct_users) for r in result.rows.collect()] == [(1, "16-29", 10.0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_quarantine_matches_brute_force(spark, scale):
+    from nordstat.plans import reports
+    folder = data_dir(scale)
+    got = sorted(spark_rows(reports.payload_quarantine(read_table(spark, folder, "stat_payloads"),
+                                                        read_table(spark, folder, "weather_payloads"))))
+    want = sorted(brute_force.quarantine(_landed(folder, "stat_payloads"), _landed(folder, "weather_payloads")))
+    assert got == want
