@@ -1,23 +1,21 @@
-"""Joins against small per-key tables, broadcast only behind a size check."""
+"""Joins against small per-key tables, broadcast only behind a runtime size check."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor (a few MB for narrow key tables).
-BROADCAST_MAX_ROWS = 200_000
 
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``big`` to a table expected to be small (one row per fetch run, per country...).
 
-    The small side is counted first; it is broadcast only when it has at most
-    ``max_rows`` rows, so the big side (payload bodies, decoded cells) is not
-    shuffled. Beyond that bound the join is left to the planner (a shuffled
-    sort-merge join, re-planned at run time by adaptive execution).
+    No broadcast hint is given. Adaptive execution measures the small side
+    once its shuffle stage has run and switches to a broadcast hash join only
+    when that measured size is at most
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (set by the session
+    settings). Beyond it the join stays a sort-merge join whose skewed
+    partitions (a hot country or product) are split across tasks.
+
+    The check costs no extra job: counting the small side up front would
+    re-run its whole lineage (decoding every payload body) a second time.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

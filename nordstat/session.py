@@ -13,6 +13,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins against per-run / per-country tables become broadcasts once their
+    # measured size is known to be this small (see operators.joins).
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # MIN/MAX/COUNT over Parquet answered from file footers (landing times, load counts).
     "spark.sql.parquet.aggregatePushdown": "true",
 }
