@@ -40,7 +40,10 @@ def top_terms(stg_top_terms: DataFrame, k: int = 10) -> DataFrame:
 
     Term counts are exact: a grouped count combines map-side, so even a term
     holding a third of all rows costs one partial row per task. Ranking then
-    runs over one row per (country, term).
+    runs over one row per (country, term); the ``row_number() <= k`` filter
+    lets Spark keep only the first ``k`` rows per country in each task before
+    the shuffle by country (a partial window group limit), so no task ever
+    ranks all terms of one country.
     """
     counts = stg_top_terms.groupBy("country_code", "term").agg(
         F.count(F.lit(1)).alias("occurrences"), F.sum("score").alias("total_score"))

@@ -423,6 +423,12 @@ def retail_index_yoy(spark: SparkSession, folder: str) -> DataFrame:
     return reports.retail_index_yoy(build_retail_index(spark, folder))
 
 
+def retail_index_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months missing from each country's best-available retail index."""
+    from nordstat.plans import reports
+    return reports.retail_index_gaps(build_retail_index(spark, folder))
+
+
 def search_monthly_interest(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import reports
     return reports.search_monthly_interest(build_search_weekly(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -195,6 +195,33 @@ def retail_index_yoy(retail_index: DataFrame) -> DataFrame:
                          yoy.alias("yoy_pct"))
 
 
+def retail_index_gaps(retail_index: DataFrame) -> DataFrame:
+    """Calendar months inside a country's retail-index span that carry no value from any source.
+
+    The weather/retail mart left-joins the index, so such months appear there
+    only as NULL ``retail_index``. Each country's calendar runs from its first
+    to its last month with a value; the months present are removed with an
+    anti-join. Both sides hold one row per country and month, so their size is
+    bounded by the calendar, not by the volume of source rows. ``gap_months``
+    is the length of the run of consecutive missing months the month belongs to.
+    """
+    month_no = F.col("year") * 12 + F.col("month") - 1
+    present = (retail_index.filter(F.col("retail_index").isNotNull())
+               .select("country_code", month_no.alias("_t")).distinct())
+    span = present.groupBy("country_code").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+    calendar = span.select("country_code", F.explode(F.sequence("_lo", "_hi")).alias("_t"))
+    missing = calendar.join(present, ["country_code", "_t"], "left_anti")
+    # Consecutive missing months share (month number - position in the country's list).
+    runs = missing.withColumn(
+        "_run", F.col("_t") - F.row_number().over(Window.partitionBy("country_code").orderBy("_t")))
+    run_len = F.count(F.lit(1)).over(Window.partitionBy("country_code", "_run"))
+    year = F.floor(F.col("_t") / 12).cast("bigint")
+    month = (F.col("_t") % 12 + 1).cast("bigint")
+    return runs.select("country_code", year.alias("year"), month.alias("month"),
+                       F.format_string("%04d-%02d", year, month).alias("period"),
+                       run_len.cast("bigint").alias("gap_months"))
+
+
 def search_monthly_interest(search_weekly_mart: DataFrame) -> DataFrame:
     """Monthly mean search interest per country and exact keyword, with its category."""
     return (search_weekly_mart.groupBy("country_code", "keyword", "product_category", "year", "month")

@@ -176,3 +176,23 @@ def test_landed_files_decode_like_payload_rows(spark, tmp_path):
                             F.lit(200).cast("bigint").alias("status"), "body")
     rows = ingest.ingest_search_weekly(payloads, TS).rows.collect()
     assert [(r.keyword, r.search_interest, r.country_code) for r in rows] == [("snus", 7, "SE")]
+
+
+def test_retail_index_gaps_runs_nulls_and_repeats(spark):
+    schema = "country_code string, year bigint, month bigint, retail_index double"
+    rows = [
+        # SE: Jan, then a 3-month hole (Feb-Apr), then May repeated, a NULL in Jun, Jul present.
+        ("SE", 2020, 1, 100.0), ("SE", 2020, 5, 101.0), ("SE", 2020, 5, 102.0),
+        ("SE", 2020, 6, None), ("SE", 2020, 7, 103.0),
+        # NO: a hole across the year boundary (Dec 2020 - Jan 2021).
+        ("NO", 2020, 11, 90.0), ("NO", 2021, 2, 91.0),
+        # DK: one month only; FI: only NULL values -> no span, no rows.
+        ("DK", 2021, 3, 80.0), ("FI", 2021, 3, None),
+    ]
+    got = sorted(tuple(r) for r in reports.retail_index_gaps(
+        spark.createDataFrame(rows, schema)).collect())
+    assert got == [
+        ("NO", 2020, 12, "2020-12", 2), ("NO", 2021, 1, "2021-01", 2),
+        ("SE", 2020, 2, "2020-02", 3), ("SE", 2020, 3, "2020-03", 3),
+        ("SE", 2020, 4, "2020-04", 3), ("SE", 2020, 6, "2020-06", 1),
+    ]
