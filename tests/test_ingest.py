@@ -132,3 +132,65 @@ def test_quarantine_matches_brute_force(spark, scale):
                                                         read_table(spark, folder, "weather_payloads"))))
     want = sorted(brute_force.quarantine(_landed(folder, "stat_payloads"), _landed(folder, "weather_payloads")))
     assert got == want
+
+
+def _series(spark, folder, table, value):
+    """One row per country of ``table``: periods and values by period, duplicates folded by max."""
+    from pyspark.sql import functions as F
+    rows = (spark.read.parquet(f"{folder}/{table}.parquet")
+            .filter(F.col("country_code").isNotNull() & F.col("period").isNotNull())
+            .groupBy("country_code", "period").agg(F.max(value).alias("v")))
+    return rows.groupBy("country_code").agg(F.array_sort(F.collect_list(F.struct("period", "v"))).alias("s"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sparse_cube_round_trip(spark, scale):
+    """Confidence rows encoded as sparse cubes (index keys in reverse order) decode back unchanged."""
+    from pyspark.sql import functions as F
+    series = _series(spark, data_dir(scale), "consumer_confidence", "pct_value")
+    dims = {"freq": "map('M', 0)", "indic": "map('BS-CSMCI', 0)", "s_adj": "map('SA', 0)",
+            "geo": "map(country_code, 0)",
+            "time": "map_from_arrays(reverse(s.period), reverse(sequence(0, size(s) - 1)))"}
+    dimension = ", ".join(f"'{d}', named_struct('category', named_struct('index', {m}))"
+                          for d, m in dims.items())
+    body = F.expr(
+        "to_json(named_struct("
+        "'id', array('freq', 'indic', 's_adj', 'geo', 'time'),"
+        "'size', array(1, 1, 1, 1, size(s)),"
+        f"'dimension', named_struct({dimension}),"
+        "'value', map_filter(map_from_arrays(transform(sequence(0, size(s) - 1), i -> CAST(i AS STRING)),"
+        "                                     s.v), (k, v) -> v IS NOT NULL)))")
+    payloads = series.select(
+        F.xxhash64("country_code").alias("payload_id"), F.lit(1).cast("bigint").alias("batch_id"),
+        F.lit("eurostat").alias("provider"), F.lit("ei_bsco_m").alias("dataset"), F.lit("q").alias("request"),
+        F.lit(RUN_TS).alias("requested_at"), F.lit(200).cast("bigint").alias("status"), body.alias("body"))
+    got = {(r.country_code, r.period, r.pct_value)
+           for r in ingest.ingest_confidence(payloads, RUN_TS).rows.collect()}
+    want = {(r.country_code, r.period, r.v) for r in series.select("country_code", F.inline("s")).collect()
+            if r.v is not None and r.country_code in ("SE", "NO", "DK", "FI")}
+    assert want and got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dense_series_round_trip(spark, scale):
+    """National retail series encoded as dense wrapped series (NULL holes kept) decode back unchanged."""
+    from pyspark.sql import functions as F
+    series = _series(spark, data_dir(scale), "national_retail", "index_value")
+    body = F.expr(
+        "to_json(named_struct('dataset', named_struct("
+        "'dimension', named_struct('id', array('Tid'), 'size', array(size(s)),"
+        "  'Tid', named_struct('category', named_struct('index',"
+        "    map_from_arrays(reverse(s.period), reverse(sequence(0, size(s) - 1)))))),"
+        "'value', s.v)))")
+    payloads = series.select(
+        F.xxhash64("country_code").alias("payload_id"), F.lit(1).cast("bigint").alias("batch_id"),
+        F.lit("dst").alias("provider"), F.lit("DETA212A").alias("dataset"), F.lit("q").alias("request"),
+        F.lit(RUN_TS).alias("requested_at"), F.lit(200).cast("bigint").alias("status"), body.alias("body"),
+        "country_code")
+    decoded = ingest.ingest_retail_dk(payloads.drop("country_code"), RUN_TS).rows
+    owner = payloads.select("payload_id", F.col("country_code").alias("_cc"))
+    got = {(r._cc, r.period, r.index_value)
+           for r in decoded.join(owner, "payload_id").collect()}
+    want = {(r.country_code, r.period, r.v) for r in series.select("country_code", F.inline("s")).collect()
+            if r.v is not None}
+    assert want and got == want
