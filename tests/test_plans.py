@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from nordstat.plans import ingest, jobs
@@ -48,3 +50,16 @@ def test_weather_mart_prunes_by_date_at_the_scan(spark):
     df = jobs.build_weather_retail(spark, data_dir(), jobs.build_retail_index(spark, data_dir()))
     plan = _plan(df)
     assert "GreaterThanOrEqual(date,2014-01-01)" in plan
+
+
+def test_payloads_partitioned_by_provider_and_dataset_are_pruned(spark, tmp_path):
+    """Payloads landed in provider/dataset folders decode to the same rows, reading only their folders."""
+    flat = read_table(spark, data_dir(), "stat_payloads")
+    flat.write.partitionBy("provider", "dataset").parquet(str(tmp_path / "stat_payloads.parquet"))
+    foldered = read_table(spark, str(tmp_path), "stat_payloads")
+    for name in ("ingest_confidence", "ingest_national_stats", "ingest_oecd_confidence"):
+        a = getattr(ingest, name)(foldered).rows
+        b = getattr(ingest, name)(flat).rows
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    plan = _plan(ingest.ingest_confidence(foldered).rows)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(provider#\d+ = eurostat\)", plan), plan
