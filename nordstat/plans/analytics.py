@@ -8,7 +8,7 @@ not with the number of raw rows, and no group is collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordstat.lookups import FIRST_YEAR
@@ -54,16 +54,54 @@ def top_terms(stg_top_terms: DataFrame, k: int = 10) -> DataFrame:
         "country_code", "term_rank", "term", "occurrences", "total_score")
 
 
+def _pearson_parts(x: str, y: str) -> list[Column]:
+    """Mergeable aggregates behind a Pearson correlation of ``x`` and ``y``."""
+    return [F.count(F.lit(1)).alias("n"), F.covar_pop(x, y).alias("_cxy"),
+            F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy")]
+
+
+def _pearson() -> Column:
+    """Correlation from ``_pearson_parts``; NULL for fewer than two rows or a constant series.
+
+    Spark's ``corr`` divides by zero on a constant series, which fails the
+    query under ANSI mode, so the ratio is formed here behind the checks.
+    """
+    r = F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    usable = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan(r)
+    return F.when(usable, r)
+
+
 def temp_retail_correlation(weather_retail: DataFrame) -> DataFrame:
     """Pearson correlation of monthly mean temperature and retail index per country."""
     rows = weather_retail.filter(F.col("avg_temp_c").isNotNull() & F.col("retail_index").isNotNull())
-    agg = rows.groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("avg_temp_c", "retail_index").alias("_r"),
-        F.var_pop("avg_temp_c").alias("_vx"), F.var_pop("retail_index").alias("_vy"))
-    degenerate = (F.col("n") < 2) | (F.col("_vx") == 0) | (F.col("_vy") == 0) | F.isnan("_r")
-    return agg.select("country_code", "n",
-                      F.when(degenerate, F.lit(None).cast("double")).otherwise(F.col("_r"))
-                      .alias("pearson_r"))
+    agg = rows.groupBy("country_code").agg(*_pearson_parts("avg_temp_c", "retail_index"))
+    return agg.select("country_code", "n", _pearson().alias("pearson_r"))
+
+
+def confidence_retail_lead(stg_confidence: DataFrame, retail_index: DataFrame,
+                           max_lead: int = 6) -> DataFrame:
+    """Pearson correlation of confidence in a month with retail ``lead_months`` later.
+
+    Both series are first reduced to one monthly mean per country, so the
+    work after that is bounded by the calendar. Each confidence month is
+    paired with the retail months 0..``max_lead`` after it by exploding the
+    lead (one row per month and lead), joined on (country, month number), and
+    each (country, lead) gets a mergeable ``corr`` aggregate. Fewer than two
+    pairs or a constant series give NULL.
+    """
+    month_no = (F.col("year") * 12 + F.col("month") - 1).alias("_t")
+    confidence = (stg_confidence.groupBy("country_code", month_no)
+                  .agg(F.avg("confidence_value").alias("x")))
+    retail = (retail_index.filter(F.col("retail_index").isNotNull())
+              .groupBy("country_code", month_no).agg(F.avg("retail_index").alias("y")))
+    shifted = confidence.select(
+        "country_code", "x", F.explode(F.sequence(F.lit(0), F.lit(max_lead))).alias("lead_months"),
+        F.col("_t").alias("_from"))
+    pairs = shifted.withColumn("_t", F.col("_from") + F.col("lead_months")).join(
+        retail, ["country_code", "_t"])
+    agg = pairs.groupBy("country_code", "lead_months").agg(*_pearson_parts("x", "y"))
+    return agg.select("country_code", F.col("lead_months").cast("bigint").alias("lead_months"), "n",
+                      _pearson().alias("pearson_r"))
 
 
 def retail_from_weather_model(weather_retail: DataFrame) -> DataFrame:

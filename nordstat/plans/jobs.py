@@ -471,6 +471,14 @@ def _weather_retail(spark: SparkSession, folder: str) -> DataFrame:
     return build_weather_retail(spark, folder, build_retail_index(spark, folder))
 
 
+def confidence_retail_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Does consumer confidence lead the retail index? Correlation per country and lead."""
+    from nordstat.plans import analytics
+    return analytics.confidence_retail_lead(
+        staging.stg_confidence(_raw(spark, folder, "consumer_confidence")),
+        build_retail_index(spark, folder))
+
+
 def temp_retail_correlation(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import analytics
     return analytics.temp_retail_correlation(_weather_retail(spark, folder))

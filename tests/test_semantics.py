@@ -196,3 +196,34 @@ def test_retail_index_gaps_runs_nulls_and_repeats(spark):
         ("SE", 2020, 2, "2020-02", 3), ("SE", 2020, 3, "2020-03", 3),
         ("SE", 2020, 4, "2020-04", 3), ("SE", 2020, 6, "2020-06", 1),
     ]
+
+
+def test_confidence_retail_lead_pairs_and_degenerate_series(spark):
+    from nordstat.plans import analytics
+    conf = spark.createDataFrame(
+        [("SE", 2020, m, float(m)) for m in range(1, 7)] + [("SE", 2020, 1, 3.0),   # repeat -> mean 2
+         ("NO", 2020, 1, 5.0), ("NO", 2020, 2, 5.0), ("NO", 2020, 3, 5.0),           # constant
+         ("DK", 2020, 1, 1.0)],                                                      # one pair only
+        "country_code string, year bigint, month bigint, confidence_value double")
+    retail = spark.createDataFrame(
+        [("SE", 2020, m, 2.0 * m) for m in range(1, 9)] + [("SE", 2020, 9, None)]
+        + [("NO", 2020, m, float(m)) for m in range(1, 4)] + [("DK", 2020, 1, 7.0)],
+        "country_code string, year bigint, month bigint, retail_index double")
+    got = {(r.country_code, r.lead_months): (r.n, r.pearson_r)
+           for r in analytics.confidence_retail_lead(conf, retail, max_lead=2).collect()}
+    # SE lead 0: x = (2, 2, 3, 4, 5, 6) against y = 2 * month; six pairs, positive.
+    assert got[("SE", 0)][0] == 6 and got[("SE", 0)][1] > 0.9
+    # SE lead 2: confidence in months 1..6 meets retail in months 3..8.
+    assert got[("SE", 2)][0] == 6
+    assert got[("NO", 0)] == (3, None) and got[("DK", 0)] == (1, None)
+    assert ("DK", 1) not in got
+
+
+def test_temperature_correlation_of_a_constant_series_is_null(spark):
+    from nordstat.plans import analytics
+    df = spark.createDataFrame(
+        [("SE", 5.0, 100.0), ("SE", 5.0, 101.0), ("NO", 1.0, 90.0), ("NO", 2.0, 92.0), ("NO", 3.0, 91.0)],
+        "country_code string, avg_temp_c double, retail_index double")
+    got = {r.country_code: (r.n, r.pearson_r) for r in analytics.temp_retail_correlation(df).collect()}
+    assert got["SE"] == (2, None)
+    assert got["NO"][0] == 3 and abs(got["NO"][1] - 0.5) < 1e-12
