@@ -150,7 +150,8 @@ def seasonal_adjust_retail(retail_index: DataFrame, first_year: int = FIRST_YEAR
        months exist (a range frame over a month counter, so gaps are honoured).
     3. Seasonal factor per calendar month: mean of value / trend, rescaled so
        the twelve factors average 1.
-    4. Adjusted index = value / factor.
+    4. Adjusted index = value / factor (NULL where a factor is 0, e.g. an
+       index of 0 in every year for that calendar month).
     Windows partition by country over monthly rows only (at most 12 per year),
     so task size is bounded by the calendar, not by raw volume.
     """
@@ -172,14 +173,15 @@ def seasonal_adjust_retail(retail_index: DataFrame, first_year: int = FIRST_YEAR
     norm = Window.partitionBy("country_code")
     factors = ratios.withColumn(
         "seasonal_factor",
-        F.col("_raw_factor") / (F.sum("_raw_factor").over(norm) / F.count(F.lit(1)).over(norm)))
+        F.try_divide(F.col("_raw_factor"),
+                     F.sum("_raw_factor").over(norm) / F.count(F.lit(1)).over(norm)))
     out = with_trend.join(factors.select("country_code", "month", "seasonal_factor"),
                           ["country_code", "month"], "left")
     return out.select(
         "country_code", "year", "month",
         F.format_string("%04d-%02d", F.col("year"), F.col("month")).alias("period"),
         "retail_index", "trend", "seasonal_factor",
-        (F.col("retail_index") / F.col("seasonal_factor")).alias("adjusted_index"))
+        F.try_divide(F.col("retail_index"), F.col("seasonal_factor")).alias("adjusted_index"))
 
 
 def search_interest_forecast(search_weekly_mart: DataFrame, horizon: int = 4,

@@ -227,3 +227,14 @@ def test_temperature_correlation_of_a_constant_series_is_null(spark):
     got = {r.country_code: (r.n, r.pearson_r) for r in analytics.temp_retail_correlation(df).collect()}
     assert got["SE"] == (2, None)
     assert got["NO"][0] == 3 and abs(got["NO"][1] - 0.5) < 1e-12
+
+
+def test_seasonal_adjustment_with_zero_factors_gives_null_not_an_error(spark):
+    from nordstat.plans import analytics
+    # January is 0 in every year, so its seasonal factor is 0 while the trend is not.
+    rows = [("SE", y, m, 0.0 if m == 1 else 100.0) for y in (2020, 2021, 2022) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "country_code string, year bigint, month bigint, retail_index double")
+    out = analytics.seasonal_adjust_retail(df).collect()
+    assert len(out) == 36
+    assert all(r.seasonal_factor == 0 and r.adjusted_index is None for r in out if r.month == 1)
+    assert all(r.adjusted_index > 0 for r in out if r.month != 1)
