@@ -86,8 +86,8 @@ def confidence_retail_lead(stg_confidence: DataFrame, retail_index: DataFrame,
     work after that is bounded by the calendar. Each confidence month is
     paired with the retail months 0..``max_lead`` after it by exploding the
     lead (one row per month and lead), joined on (country, month number), and
-    each (country, lead) gets a mergeable ``corr`` aggregate. Fewer than two
-    pairs or a constant series give NULL.
+    each (country, lead) gets mergeable covariance and variance aggregates.
+    Fewer than two pairs or a constant series give NULL.
     """
     month_no = (F.col("year") * 12 + F.col("month") - 1).alias("_t")
     confidence = (stg_confidence.groupBy("country_code", month_no)
