@@ -91,12 +91,19 @@ def dense_length() -> Column:
     return F.size(F.col("_cube.dense"))
 
 
-def cube_cells(df: DataFrame, keep: list[str]) -> DataFrame:
+def cube_cells(df: DataFrame, keep: list[str], only: dict[str, Column] | None = None) -> DataFrame:
     """Explode usable cubes into one row per non-null cell inside the cube.
 
     Output: ``keep`` columns, ``coords`` (dimension -> code), ``pos``
     (dimension positions aligned with the cube's ``id``) and ``value``.
     Absent, NULL and out-of-range cells give no row.
+
+    ``only`` maps a dimension name to an ``array<string>`` column of allowed
+    codes (literal or per row). Each is turned into the allowed positions of
+    that dimension once per payload, and cells at other positions are
+    dropped by stride arithmetic before any cell row or code map is built,
+    so a cube sliced to a few members costs work in proportion to the slice.
+    A cube without the dimension yields no cells.
     """
     cells = F.expr("""
         CASE WHEN _cube.dense IS NOT NULL
@@ -105,10 +112,25 @@ def cube_cells(df: DataFrame, keep: list[str]) -> DataFrame:
                             e -> named_struct('addr', try_cast(e.key AS BIGINT), 'value', e.value))
         END""")
     seq = _SEQ.format(n="_cube.n")
+    masks, tests = [], ""
+    for i, (dim, allowed) in enumerate((only or {}).items()):
+        df = df.withColumn(f"_allowed{i}", allowed)
+        k = f"(array_position(_cube.id, '{dim}') - 1)"
+        codes = f"get(_cube.codes, CAST({k} AS INT))"
+        positions = (f"filter(transform({_SEQ.format(n=f'size({codes})')}, j -> CAST(j AS BIGINT)), "
+                     f"j -> array_contains(_allowed{i}, get({codes}, CAST(j AS INT))))")
+        df = df.withColumn(f"_only{i}", F.expr(
+            f"named_struct('k', CAST({k} AS INT), 'pos', "
+            f"CASE WHEN {k} >= 0 THEN {positions} ELSE CAST(array() AS array<bigint>) END)"))
+        masks.append(f"_only{i}")
+        tests += (f" AND array_contains(_only{i}.pos, (c.addr div get(_cube.strides, _only{i}.k))"
+                  f" % get(_cube.size, _only{i}.k))")
+    if masks:
+        df = pin(df, *masks)
     located = F.expr(f"""
         transform(
             filter(_cells, c -> c.value IS NOT NULL AND c.addr IS NOT NULL AND c.addr >= 0
-                                AND c.addr < _cube.total),
+                                AND c.addr < _cube.total{tests}),
             c -> named_struct(
                 'value', c.value,
                 'pos', transform({seq}, k -> (c.addr div _cube.strides[k]) % _cube.size[k])))""")

@@ -87,6 +87,11 @@ def _cube_problem(extra_shape: Column | None = None, more: list[tuple[str, Colum
 _PAYLOAD_KEYS = ["payload_id", "batch_id"]
 
 
+def _codes_at(allowed: dict[str, tuple[str, ...]]) -> dict[str, Column]:
+    """Literal allowed codes per dimension, as ``jsonstat.cube_cells`` slices take them."""
+    return {dim: F.array(*[F.lit(code) for code in codes]) for dim, codes in allowed.items()}
+
+
 # -- JSON-stat cubes -------------------------------------------------------------
 def ingest_buying_online(payloads: DataFrame, run_ts=None) -> Ingested:
     """Yearly share of individuals buying online, both datasets appended per fetch run.
@@ -100,7 +105,11 @@ def ingest_buying_online(payloads: DataFrame, run_ts=None) -> Ingested:
                 .agg(F.bool_and(F.col("_problem").isNull()).alias("_ok"))
                 .filter("_ok").select("batch_id"))
     cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()),
-                                _PAYLOAD_KEYS + ["dataset"])
+                                _PAYLOAD_KEYS + ["dataset"], only=_codes_at({
+                                    "geo": NORDIC,
+                                    "indic_is": (BUYING_ONLINE_SERIES["indic_is"],),
+                                    "ind_type": (BUYING_ONLINE_SERIES["ind_type"],),
+                                    "unit": (BUYING_ONLINE_SERIES["unit"],)}))
     c = F.col("coords")
     kept = cells.filter(c["geo"].isin(*NORDIC)
                         & (c["indic_is"] == BUYING_ONLINE_SERIES["indic_is"])
@@ -120,7 +129,9 @@ def ingest_confidence(payloads: DataFrame, run_ts=None) -> Ingested:
     """Monthly consumer confidence (seasonally adjusted) for the Nordic countries."""
     cubes = jsonstat.with_cube(_select(payloads, "eurostat", ("ei_bsco_m",)))
     checked = pin(cubes.withColumn("_problem", _cube_problem()), "_problem")
-    cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()), _PAYLOAD_KEYS)
+    cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()), _PAYLOAD_KEYS,
+                                only=_codes_at({"geo": NORDIC, "indic": (CONFIDENCE_INDICATOR,),
+                                                "s_adj": (CONFIDENCE_ADJUSTMENT,)}))
     c = F.col("coords")
     rows = (cells.filter(c["geo"].isin(*NORDIC) & (c["indic"] == CONFIDENCE_INDICATOR)
                          & (c["s_adj"] == CONFIDENCE_ADJUSTMENT))
@@ -220,7 +231,10 @@ def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
 
     def rows() -> DataFrame:
         picked = join_small(usable, choices, ["batch_id", "_t"], "inner")
-        cells = jsonstat.cube_cells(picked, _PAYLOAD_KEYS + ["_codes"])
+        cells = jsonstat.cube_cells(picked, _PAYLOAD_KEYS + ["_codes"], only={
+            "Toimiala": F.array(F.col("_codes.industry")),
+            "Muuttuja": F.array(F.col("_codes.variable")),
+            "Tiedot": F.array(F.col("_codes.info"))})
         c = F.col("coords")
         return (cells.filter((c["Toimiala"] == F.col("_codes.industry"))
                              & (c["Muuttuja"] == F.col("_codes.variable"))
@@ -293,7 +307,8 @@ def ingest_demographics_se(payloads: DataFrame, run_ts=None) -> Ingested:
     cubes = jsonstat.with_cube(payloads.filter(F.col("provider") == "fhm"))
     checked = pin(cubes.withColumn(
         "_problem", _cube_problem(has_dims & exact, [("unknown_code", unknown)])), "_problem")
-    cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()), _PAYLOAD_KEYS)
+    cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()), _PAYLOAD_KEYS,
+                                only=_codes_at({FHM_ESTIMATE_DIM: (FHM_ESTIMATE_SHARE,)}))
     c = F.col("coords")
     rows = (cells.filter(c[FHM_ESTIMATE_DIM] == FHM_ESTIMATE_SHARE)
             .select("payload_id", "batch_id", F.lit("SE").alias("country_code"),
