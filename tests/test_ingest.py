@@ -194,3 +194,27 @@ def test_dense_series_round_trip(spark, scale):
     want = {(r.country_code, r.period, r.v) for r in series.select("country_code", F.inline("s")).collect()
             if r.v is not None}
     assert want and got == want
+
+
+def test_sliced_cells_equal_filtering_all_cells(spark):
+    from pyspark.sql import functions as F
+    from nordstat.operators import jsonstat
+    # Made-up cubes: index keys out of order, a sparse value map, and a cube without "geo".
+    two_dims = ('{"id":["geo","time"],"size":[3,2],"dimension":{'
+                '"geo":{"category":{"index":{"SE":2,"DK":0,"IS":1}}},'
+                '"time":{"category":{"index":{"2020-02":1,"2020-01":0}}}},'
+                '"value":{"0":1.0,"1":2.0,"2":3.0,"3":null,"4":5.0,"5":6.0}}')
+    no_geo = ('{"id":["time"],"size":[2],"dimension":{"time":{"category":{"index":["2020-01","2020-02"]}}},'
+              '"value":[7.0,8.0]}')
+    df = _payloads(spark, [("eurostat", "x", "q", 200, two_dims), ("eurostat", "x", "q", 200, two_dims),
+                           ("eurostat", "x", "q", 200, no_geo)])
+    # Per-row allowed codes: payload 0 wants SE, payload 1 wants a code the cube lacks, payload 2 has no geo.
+    df = df.withColumn("_want", F.when(F.col("payload_id") == 1, F.lit("FI")).otherwise(F.lit("SE")))
+    cubes = jsonstat.with_cube(df)
+    only = {"geo": F.array(F.col("_want"))}
+    sliced = {(r.payload_id, r.coords["geo"], r.coords["time"], r.value)
+              for r in jsonstat.cube_cells(cubes, ["payload_id", "_want"], only=only).collect()}
+    everything = jsonstat.cube_cells(cubes, ["payload_id", "_want"])
+    filtered = {(r.payload_id, r.coords["geo"], r.coords["time"], r.value)
+                for r in everything.filter(F.col("coords")["geo"] == F.col("_want")).collect()}
+    assert sliced == filtered == {(0, "SE", "2020-01", 5.0), (0, "SE", "2020-02", 6.0)}
