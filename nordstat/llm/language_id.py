@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 NO_LANGUAGE = "und"
 LONGEST_GRAM = 3
@@ -99,13 +101,14 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = 300) -
     distances go to the language first in the alphabet.
     """
     table = Profiles(profiles, size)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = docs.drop("lang_pred", "score")
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [table.nearest(text) for text in batch["__text"]]
-            yield batch.drop(columns="__text").assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found])
+            found = [table.nearest(text) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
+                [*batch.schema.names, "lang_pred", "score"])
 
-    schema = ", ".join([*[f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept if c != "text"],
-                        "lang_pred string, score double"])
-    return docs.select(*[c for c in kept if c != "text"], F.col("text").alias("__text")).mapInPandas(predict, schema)
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return kept.mapInArrow(predict, schema)

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,19 +38,19 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) ->
     starts at, its length, and the CRC-32 of its ids. A NULL or empty text is
     one piece that holds the closing id alone.
     """
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         step = capacity * ID_BYTES
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
-                rows += [(doc_id, at // step, at // ID_BYTES, len(part) // ID_BYTES, zlib.crc32(part))
-                         for at in range(0, len(ids), step) for part in (ids[at:at + step],)]
-            found = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield found.astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECE_COLUMNS)
+            rows = [(row, at // step, at // ID_BYTES, len(part) // ID_BYTES, zlib.crc32(part))
+                    for row, ids in enumerate(encoder.encode(batch["text"].to_pylist()))
+                    for at in range(0, len(ids), step) for part in (ids[at:at + step],)]
+            row, piece, start, length, crc = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"].take(pa.array(row)), "piece": piece.astype(np.int32), "start": start,
+                "length": length, "ids_crc32": crc})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECE_COLUMNS)
 
 
 def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int = 2000) -> tuple[np.ndarray, np.ndarray]:

@@ -82,7 +82,7 @@ def votes() -> Column:
         _vote(repeats < 0.2, repeats > 0.5),
         _vote(lines < 0.05, lines > 0.3),
         _vote(capitals < 0.1, capitals > 0.3),
-        _vote(letters > 0.93, letters < 0.9))
+        _vote(letters > 0.93, letters < 0.85))
 
 
 def _total(values: Column) -> Column:

@@ -116,4 +116,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     profiles = language_id.learn_profiles(docs.where(~F.col("held_out")))
-    return language_id.identify(docs.select("doc_id", "held_out", "text"), profiles)
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")

@@ -24,6 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +66,12 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
 
 def add_fingerprints(docs: DataFrame, key: str, shingle_words: int = 3, text: str = "text") -> DataFrame:
     """``key`` and the 64 bits of the fingerprint as a long, for every row."""
-    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([simhash(x, shingle_words) for x in batch[text]], dtype=np.uint64)
-            yield pd.DataFrame({key: batch[key], "simhash": found.view(np.int64)})
+            found = np.array([simhash(x, shingle_words) for x in batch[text].to_pylist()], dtype=np.uint64)
+            yield pa.RecordBatch.from_pydict({key: batch[key], "simhash": found.view(np.int64)})
 
-    return docs.select(key, text).mapInPandas(prints, f"`{key}` {docs.schema[key].dataType.simpleString()}, simhash long")
+    return docs.select(key, text).mapInArrow(prints, f"`{key}` {docs.schema[key].dataType.simpleString()}, simhash long")
 
 
 def _masks(blocks: int, free: int) -> list[int]:

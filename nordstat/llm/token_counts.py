@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -81,13 +81,14 @@ def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     A NULL or empty text has none of either. Needs no shuffle; each worker
     keeps a trie of bounded size, started afresh when full, with the same counts.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, words_of = forward_trie(ranks_path), regex.compile(PRE_TOKENS).findall
         for batch in batches:
-            words = [words_of(text or "") for text in batch["text"]]
+            words = [words_of(text or "") for text in batch["text"].to_pylist()]
             known = {word: trie.counts.get(word) or trie.count(word) for word in set(chain.from_iterable(words))}
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [len(found) for found in words],
-                                "n_tokens": [sum(map(known.__getitem__, found)) for found in words]})
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "n_words": [len(found) for found in words],
+                "n_tokens": [sum(map(known.__getitem__, found)) for found in words]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(count, f"doc_id {id_type}, n_words long, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_words long, n_tokens long")

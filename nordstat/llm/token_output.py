@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nordstat.llm.tokens import ID_BYTES, word_encoder
 
@@ -78,6 +79,9 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     that holds the closing id alone. At least ``together`` pieces (or all that
     a task has left) are packed at a time, which bounds the memory of a task.
     """
+    names = [column.split()[0] for column in SEQUENCE_COLUMNS.split(", ")]
+    types = [pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+
     def pack(pieces: list[tuple]) -> Iterator[tuple]:
         for members in best_fit_decreasing([len(piece[2]) // ID_BYTES for piece in pieces], capacity):
             chosen = [pieces[i] for i in members]
@@ -86,28 +90,26 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
             yield (sum(lengths), b"".join(piece[2] for piece in chosen), np.cumsum([0, *lengths]).tolist(),
                    positions.tobytes(), [piece[0] for piece in chosen], [piece[1] for piece in chosen])
 
-    def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, step, waiting = word_encoder(tokenizer_path), capacity * ID_BYTES, []
         # Numbered by task and place, as the rows of a task are the same in every attempt.
         number = TaskContext.get().partitionId() << 33
-        columns = [column.split()[0] for column in SEQUENCE_COLUMNS.split(", ")][1:]
 
-        def flush() -> Iterator[pd.DataFrame]:
+        def flush() -> Iterator[pa.RecordBatch]:
             nonlocal number
             rows = list(pack(waiting))
             waiting.clear()
             for at in range(0, len(rows), 512):
-                out = pd.DataFrame(rows[at:at + 512], columns=columns)
-                out.insert(0, "sequence_id", range(number, number + len(out)))
-                number += len(out)
-                yield out
+                some = rows[at:at + 512]
+                numbers = pa.array(range(number, number + len(some)), pa.int64())
+                number += len(some)
+                yield pa.RecordBatch.from_arrays([numbers, *map(pa.array, zip(*some), types)], names)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 waiting += [(doc_id, at // ID_BYTES, ids[at:at + step]) for at in range(0, len(ids), step)]
                 if len(waiting) >= together:
                     yield from flush()
         yield from flush()
 
-    return docs.select("doc_id", "text").mapInPandas(sequences, SEQUENCE_COLUMNS)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sequences, SEQUENCE_COLUMNS)
