@@ -65,26 +65,30 @@ def likeness(left: Column, right: Column) -> Column:
         2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b)))
 
 
-def with_next(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame], ranges: int = 256) -> DataFrame:
+def with_next(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame], rows_per_range: int = 1000,
+              most_ranges: int = 4096) -> DataFrame:
     """``derive(rows)`` with ``next``, a struct of its columns in the row with the next lower ``key``.
 
     The last row gets the first one's. ``derive`` adds columns row by row. Keys
-    are cut into ranges at approximate quantiles, so rows move once and no range
-    holds more than its share. Only the first row of each range crosses to
-    another, and only those few rows are derived a second time.
+    are cut into ranges at approximate quantiles, so rows move once, before
+    anything is derived, and no range holds more than its share. Only the first
+    row of each range crosses to another and is derived a second time.
     """
-    cuts = rows.agg(F.percentile_approx(key, [k / ranges for k in range(1, ranges)], 10_000).alias("c")).first()["c"] or []
+    ranges = max(1, min(most_ranges, rows.count() // rows_per_range))
+    steps = [k / ranges for k in range(1, ranges)] or [0.5]
+    cuts = rows.agg(F.percentile_approx(key, steps, 10_000).alias("c")).first()["c"] or []
     bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<long>")
     part = F.size(F.filter(bounds, lambda c: F.col(key) <= c))
-    made = derive(rows)
+    made = derive(rows.withColumn("__part", part).repartition("__part"))
+    columns = [c for c in made.columns if c != "__part"]
     order = Window.partitionBy("__part").orderBy(F.desc(key))
-    inside = made.withColumn("__part", part).withColumn("next", F.lead(F.struct(*made.columns)).over(order))
+    inside = made.withColumn("next", F.lead(F.struct(*columns)).over(order))
     firsts = rows.groupBy(part.alias("__part")).agg(F.max(key).alias("__key"))
     follow = Window.orderBy("__part")
-    # One row per range: which row comes after the range's last one.
+    # Which row comes after each range's last one: a number per range, so at most ``most_ranges`` rows.
     after = firsts.select(F.col("__part").alias("__of"), F.coalesce(
         F.lead("__key").over(follow), F.min_by("__key", "__part").over(Window.partitionBy())).alias("__key"))
-    heads = derive(rows.join(after, F.col(key) == F.col("__key")).drop("__key"))
-    heads = heads.select("__of", F.struct(*made.columns).alias("__head"))
+    heads = derive(rows.join(F.broadcast(after), F.col(key) == F.col("__key")).drop("__key"))
+    heads = heads.select("__of", F.struct(*columns).alias("__head"))
     joined = inside.join(heads, F.col("__part") == F.col("__of"), "left")
-    return joined.select(*made.columns, F.coalesce("next", "__head").alias("next"))
+    return joined.select(*columns, F.coalesce("next", "__head").alias("next"))
