@@ -20,9 +20,9 @@ DIMENSIONS = ("source", "lang", "topic")
 
 # Topics and the pattern that marks them; the first match wins.
 TOPICS = (
-    ("legal", r"(?i)licen[cs]e|copyright|warrant(y|ies)|all rights reserved"),
-    ("contact", r"[\w.+-]+@[\w-]+\.\w+|\+?\d[\d ()-]{7,}\d"),
-    ("code", r"[{}=;]\s*\n|https?://|</?\w+>"),
+    ("legal", r"(?i)\b(licen[cs]e|copyright|warranty)"),
+    ("contact", r"\w@[\w-]+\.\w|\d[\d ()-]{7,}\d"),
+    ("code", r"[{}=;]\n|https?://|</?\w+>"),
     ("tables", r"\|[^|\n]+\|"),
 )
 
@@ -36,10 +36,10 @@ def topic_of(text: Column) -> Column:
 
 
 def describe(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``topic`` and ``tokens``: words and punctuation marks, at least 1."""
+    """Add ``topic`` and ``tokens``: its words, at least 1."""
     body = F.coalesce(F.col(text), F.lit(""))
     return docs.withColumns({"topic": topic_of(body), "tokens": F.greatest(
-        F.regexp_count(body, F.lit(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]")), F.lit(1)).cast("long")})
+        F.regexp_count(body, F.lit(r"\S+")), F.lit(1)).cast("long")})
 
 
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> Column:

@@ -20,6 +20,7 @@ from nordstat.llm.storage import stored
 from nordstat.operators.payloads import pin
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+RULES = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -35,10 +36,11 @@ def add_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``; ``word_chars``, their characters; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words inside three-word windows found at least twice;
-    ``n_lines``, lines with a word; ``n_capitals``; ``n_letters``.
+    ``n_lines``, lines with a word; ``n_capitals``; ``n_letters``;
+    ``n_distinct``, distinct words.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    kept = docs.drop(*COUNTS, "n_lines", "n_capitals", "n_letters")
+    kept = docs.drop(*COUNTS, "n_lines", "n_capitals", "n_letters", "n_distinct")
     worded = pin(kept.withColumn("__words", words_of(body))
                  .withColumn("__lines", F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))),
                  "__words", "__lines")
@@ -62,7 +64,8 @@ def add_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("__lines").cast("long").alias("n_lines"),
         F.regexp_count(body, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        F.length(F.regexp_replace(body, r"\P{L}+", "")).cast("long").alias("n_letters"))
+        F.length(F.regexp_replace(body, r"\P{L}+", "")).cast("long").alias("n_letters"),
+        F.size(F.array_distinct("__words")).cast("long").alias("n_distinct"))
 
 
 def _vote(good: Column, bad: Column) -> Column:
@@ -70,19 +73,21 @@ def _vote(good: Column, bad: Column) -> Column:
 
 
 def votes() -> Column:
-    """One vote per rule, from the columns of ``add_counts``. Texts without a word get only the first rule's vote."""
-    n = F.when(F.col("n_words") > 0, F.col("n_words"))
+    """One vote per rule, from the columns of ``add_counts``. On fewer than five words all rules on shares abstain."""
+    n = F.when(F.col("n_words") >= 5, F.col("n_words"))
     length, symbols = F.col("word_chars") / n, F.col("n_symbols") / n
-    repeats, lines = F.col("n_repeat_words") / n, F.when(F.col("n_lines") > 0, F.col("n_dup_lines") / F.col("n_lines"))
-    capitals, letters = F.col("n_capitals") / F.col("word_chars"), F.col("n_letters") / F.col("word_chars")
+    repeats, lines = F.col("n_repeat_words") / n, F.when(n > 0, F.col("n_dup_lines") / F.col("n_lines"))
+    chars = F.when(F.col("n_words") >= 5, F.col("word_chars"))
+    capitals, letters = F.col("n_capitals") / chars, F.col("n_letters") / chars
     return F.array(
-        _vote(F.col("n_words") >= 100, F.col("n_words") < 50),
+        _vote(F.col("n_words") >= 100, F.col("n_words") < 3),
         _vote(length.between(3.5, 9), (length < 2.5) | (length > 12)),
         _vote(symbols < 0.02, symbols > 0.1),
         _vote(repeats < 0.2, repeats > 0.5),
         _vote(lines < 0.05, lines > 0.3),
         _vote(capitals < 0.1, capitals > 0.3),
-        _vote(letters > 0.93, letters < 0.85))
+        _vote(letters > 0.93, letters < 0.89),
+        _vote(F.col("n_distinct") / n > 0.5, F.col("n_distinct") / n < 0.3))
 
 
 def _total(values: Column) -> Column:
@@ -105,9 +110,10 @@ def estimate(voted: DataFrame, rules: int, sweeps: int = 40) -> tuple[float, lis
     """Share of good documents and each rule's accuracy on good and on bad ones.
 
     Expectation-maximisation over the number of documents per value of
-    ``vote``. Accuracies on good documents start at 0.95 and stay above 0.8, as a
-    rule is written to leave them alone; that keeps the two classes from
-    changing places. Pseudo-documents keep rare rules away from certainty.
+    ``vote``. Accuracies on good documents stay between 0.97 and 0.985:
+    rules are written to leave good documents alone, which keeps the two classes
+    from changing places, but none is so sure that its bad vote could reject a
+    document that all other rules like. Pseudo-documents keep rare rules away from certainty.
     """
     patterns = voted.groupBy("vote").agg(F.count("*").cast("double").alias("n"))
     table = patterns.agg(F.sort_array(F.collect_list(F.struct("vote", "n"))).alias("patterns"))
@@ -122,7 +128,7 @@ def estimate(voted: DataFrame, rules: int, sweeps: int = 40) -> tuple[float, lis
         def good(j: int) -> Column:
             right = _total(F.transform(scored, lambda p: F.when(p.vote[j] == 1, p.good).otherwise(0.0)))
             cast = _total(F.transform(scored, lambda p: F.when(p.vote[j] != 0, p.good).otherwise(0.0)))
-            return bounded((right + 9.5) / (cast + 10), 0.8, 0.999)
+            return bounded((right + 9.7) / (cast + 10), 0.97, 0.985)
 
         def bad(j: int) -> Column:
             right = _total(F.transform(scored, lambda p: F.when(p.vote[j] == -1, p.n - p.good).otherwise(0.0)))
@@ -133,7 +139,7 @@ def estimate(voted: DataFrame, rules: int, sweeps: int = 40) -> tuple[float, lis
         return F.struct(bounded(share, 0.05, 0.99).alias("prior"),
                         F.array(*map(good, range(rules))).alias("on_good"), F.array(*map(bad, range(rules))).alias("on_bad"))
 
-    start = F.struct(F.lit(0.8).alias("prior"), F.array(*[F.lit(0.95)] * rules).alias("on_good"),
+    start = F.struct(F.lit(0.8).alias("prior"), F.array(*[F.lit(0.97)] * rules).alias("on_good"),
                      F.array(*[F.lit(0.5)] * rules).alias("on_bad"))
     model = table.select(F.aggregate(F.sequence(F.lit(1), F.lit(sweeps)), start, step).alias("m")).first()["m"]
     return model["prior"], list(model["on_good"]), list(model["on_bad"])
@@ -142,10 +148,12 @@ def estimate(voted: DataFrame, rules: int, sweeps: int = 40) -> tuple[float, lis
 def judge(counted: DataFrame, least: float = 0.5) -> DataFrame:
     """Add ``quality``, the posterior probability of being good, and ``kept``.
 
+    A text without a word is never kept.
+
     ``counted`` has the columns of ``add_counts``; it is stored once, then read
     for the estimation and for the result. Without rows the result is empty.
     """
     voted = stored(counted.withColumn("vote", votes()), "votes")
-    prior, on_good, on_bad = estimate(voted, rules=7)
+    prior, on_good, on_bad = estimate(voted, rules=RULES)
     quality = posterior(F.col("vote"), F.lit(prior), F.array(*map(F.lit, on_good)), F.array(*map(F.lit, on_bad)))
-    return voted.withColumn("quality", quality).withColumn("kept", F.col("quality") >= least).drop("vote")
+    return voted.withColumn("quality", quality).withColumn("kept", (F.col("quality") >= least) & (F.col("n_words") > 0)).drop("vote")

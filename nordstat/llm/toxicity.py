@@ -77,19 +77,21 @@ def word_hashes(text: str | Column = "text") -> Column:
     return F.array_distinct(F.transform(F.split(F.lower(body), r"[^\p{L}\p{M}]+"), lambda w: F.xxhash64(w)))
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], most_rows: int = 20_000, most_words: int = 200,
-              folds: int = 3) -> dict[str, LinearModel]:
+def sample_labels(labels: DataFrame, categories: list[str], most_rows: int = 8000) -> DataFrame:
+    """About ``most_rows`` rows at most whose labels are all known, chosen by a hash over all of them."""
+    known = labels.where(" AND ".join(f"`{c}` IS NOT NULL" for c in categories))
+    share = min(1.0, most_rows / max(known.count(), 1))
+    return known.where(F.shiftrightunsigned(F.xxhash64(*labels.columns), 11) / F.lit(float(2 ** 53)) < share)
+
+
+def fit_chain(labelled: DataFrame, categories: list[str], most_words: int = 200, folds: int = 3) -> dict[str, LinearModel]:
     """One model per category, in the order given.
 
-    ``labelled`` has ``text`` and a 0/1 column per category; rows with a NULL
-    label are left out. About ``most_rows`` documents at most are used, chosen by
-    a hash over all of them; only their word hashes reach the driver. A category
-    that never varies, or has no rows, is learned as a constant.
+    ``labelled`` has ``text`` and a 0/1 column per category for the documents of
+    ``sample_labels``. Their word hashes, but no texts, reach Spark's driver. A
+    category that never varies, or has no rows, is learned as a constant.
     """
-    known = labelled.where(" AND ".join(f"`{c}` IS NOT NULL" for c in categories))
-    share = min(1.0, most_rows / max(known.select(*categories).count(), 1))
-    draw = F.shiftrightunsigned(F.xxhash64(*labelled.columns), 11) / F.lit(float(2 ** 53))
-    rows = known.where(draw < share).select(word_hashes().alias("words"), *categories).toArrow().combine_chunks()
+    rows = labelled.select(word_hashes().alias("words"), *categories).toArrow().combine_chunks()
     words = rows["words"].combine_chunks()
     docs = Documents(words.flatten().to_numpy(zero_copy_only=False), np.asarray(words.offsets)[1:] - words.offsets[0].as_py()
                      if len(words) else np.empty(0, np.int64))
