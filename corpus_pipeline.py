@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics come near their target weights."""
-    return mixing.mix(mixing.describe(docs)).where("sampled").select(docs.columns)
+    return mixing.mix(stored(mixing.describe(docs), "described")).where("sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
