@@ -29,15 +29,18 @@ CUBE_SCHEMA = f"struct<{_CUBE}>"
 _SEQ = "CASE WHEN {n} > 0 THEN sequence(0, CAST({n} AS INT) - 1) ELSE CAST(array() AS array<int>) END"
 
 
-def _codes_by_position(dim_json: str) -> str:
-    """SQL for the codes of one dimension ordered by their category index."""
+def _codes_by_position(dim_json: str, gapless: bool = True) -> str:
+    """SQL for the codes of one dimension ordered by their category index.
+
+    Cells found by address need positions 0..n-1; a plain series, where the
+    i-th code belongs to the i-th value, may skip some (``gapless`` false).
+    """
     index = f"get_json_object({dim_json}, '$.category.index')"
     as_map = f"from_json({index}, 'map<string,bigint>')"
     as_list = f"from_json({index}, 'array<string>')"
     by_pos = f"array_sort(transform(map_entries({as_map}), e -> struct(e.value AS i, e.key AS k)))"
-    # The map form must be a permutation of 0..n-1 to be usable.
     valid = (f"transform({by_pos}, x -> x.i) = "
-             f"transform({_SEQ.format(n=f'size({as_map})')}, i -> CAST(i AS BIGINT))")
+             f"transform({_SEQ.format(n=f'size({as_map})')}, i -> CAST(i AS BIGINT))") if gapless else "true"
     return (f"CASE WHEN {as_map} IS NOT NULL THEN "
             f"CASE WHEN {valid} THEN transform({by_pos}, x -> x.k) END "
             f"ELSE {as_list} END")
@@ -68,8 +71,8 @@ def with_cube(df: DataFrame, body: str = "body") -> DataFrame:
         'id', _id,
         'size', _size,
         'n', {n},
-        'total', aggregate(_size, CAST(1 AS BIGINT), (a, x) -> a * x),
-        'strides', transform({seq}, k -> aggregate(slice(_size, k + 2, {n}), CAST(1 AS BIGINT), (a, x) -> a * x)),
+        'total', aggregate(_size, CAST(1 AS BIGINT), (a, x) -> try_multiply(a, x)),
+        'strides', transform({seq}, k -> aggregate(slice(_size, k + 2, {n}), CAST(1 AS BIGINT), (a, x) -> try_multiply(a, x))),
         'codes', transform(_id, d -> {_codes_by_position("try_element_at(_root.dimension, d)")}),
         'dims', _root.dimension,
         'dense', CASE WHEN startswith({value}, '[') THEN from_json(_root.value, 'array<double>') END,
@@ -78,7 +81,7 @@ def with_cube(df: DataFrame, body: str = "body") -> DataFrame:
     staged = pin(staged.withColumn("_cube", cube).drop("_root", "_id", "_size"), "_cube")
     shape_ok = F.expr("""
         _cube.id IS NOT NULL AND _cube.size IS NOT NULL AND _cube.dims IS NOT NULL
-        AND _cube.n > 0 AND size(_cube.size) = _cube.n
+        AND _cube.n > 0 AND size(_cube.size) = _cube.n AND _cube.total IS NOT NULL
         AND forall(_cube.id, d -> d IS NOT NULL) AND size(array_distinct(_cube.id)) = _cube.n
         AND forall(_cube.size, s -> s IS NOT NULL AND s >= 0)
         AND forall(zip_with(_cube.codes, _cube.size, (c, s) -> c IS NOT NULL AND size(c) = s), x -> x)
@@ -86,11 +89,6 @@ def with_cube(df: DataFrame, body: str = "body") -> DataFrame:
     return staged.withColumn("_cube", F.struct(F.col("_cube.*"), F.coalesce(shape_ok, F.lit(False)).alias("shape_ok")))
 
 
-def dense_length() -> Column:
-    """Number of values in a dense cube (NULL for sparse cubes)."""
-    return F.size(F.col("_cube.dense"))
-
-
 def cube_cells(df: DataFrame, keep: list[str], only: dict[str, Column] | None = None) -> DataFrame:
     """Explode usable cubes into one row per non-null cell inside the cube.
 
@@ -147,8 +145,8 @@ def cube_cells(df: DataFrame, keep: list[str], only: dict[str, Column] | None =
 
 
 def dimension_codes(dimension: str) -> Column:
-    """Codes of one named dimension ordered by category index (from ``_cube.dims``)."""
-    return F.expr(_codes_by_position(f"try_element_at(_cube.dims, '{dimension}')"))
+    """Codes of one named dimension ordered by category index, gaps allowed (from ``_cube.dims``)."""
+    return F.expr(_codes_by_position(f"try_element_at(_cube.dims, '{dimension}')", gapless=False))
 
 
 def series_pairs(df: DataFrame, keep: list[str], time_dimension: str) -> DataFrame:

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 
 def body_is_json(body: str | Column = "body") -> Column:
-    """True when the body is one complete JSON value.
+    """True when the body is one complete JSON value, white space around it allowed.
 
-    ``try_parse_json`` accepts a valid prefix followed by garbage, so a body
-    that starts as an object or array must also end with its closing bracket.
+    The body must be the only element of an array and the only member of an
+    object, which rules out joined values and anything left over. Spark's JSON
+    reader also takes single-quoted names and strings, so a single quote outside
+    double-quoted strings is refused. Bodies of any length are checked.
     """
     b = F.col(body) if isinstance(body, str) else body
-    text = F.trim(b)
-    container_closed = (F.when(F.startswith(text, F.lit("{")), F.endswith(text, F.lit("}")))
-                        .when(F.startswith(text, F.lit("[")), F.endswith(text, F.lit("]")))
-                        .otherwise(F.lit(True)))
-    return F.coalesce(F.try_parse_json(b).isNotNull() & container_closed, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    complete = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), b, F.lit("}")))) == 1
+    unescaped = F.regexp_replace(b, r"\\.", "")
+    quoted = F.contains(b, F.lit("'")) & F.contains(F.regexp_replace(unescaped, '"[^"]*+"', ""), F.lit("'"))
+    return F.coalesce(alone & complete & ~quoted, F.lit(False))
 
 
 def first_problem(checks: list[tuple[str, Column]]) -> Column:

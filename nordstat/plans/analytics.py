@@ -184,12 +184,11 @@ def seasonal_adjust_retail(retail_index: DataFrame, first_year: int = FIRST_YEAR
         F.try_divide(F.col("retail_index"), F.col("seasonal_factor")).alias("adjusted_index"))
 
 
-def search_interest_forecast(search_weekly_mart: DataFrame, horizon: int = 4,
-                             history_weeks: int = 52) -> DataFrame:
+def search_interest_forecast(search_weekly_mart: DataFrame, horizon: int = 4) -> DataFrame:
     """Linear-trend forecast of weekly search interest per country and keyword.
 
-    Per series: weekly mean interest, then a least-squares line over the
-    last ``history_weeks`` weeks (``regr_slope``/``regr_intercept`` are
+    Per series: weekly mean interest, then a least-squares line over its
+    whole history (``regr_slope``/``regr_intercept`` are
     mergeable aggregates), extended ``horizon`` weeks past the last week and
     clipped to the 0..100 scale of the index.
     """
@@ -198,8 +197,7 @@ def search_interest_forecast(search_weekly_mart: DataFrame, horizon: int = 4,
         F.avg("search_interest").alias("interest"))
     weekly = weekly.withColumn("_w", F.floor(F.datediff("week_start", F.lit("1970-01-04")) / 7))
     last = weekly.groupBy(*keys).agg(F.max("_w").alias("_last"), F.max("week_start").alias("_last_week"))
-    recent = join_small(weekly, last, keys).filter(F.col("_w") > F.col("_last") - history_weeks)
-    fit = recent.groupBy(*keys, "_last", "_last_week").agg(
+    fit = join_small(weekly, last, keys).groupBy(*keys, "_last", "_last_week").agg(
         F.regr_slope("interest", "_w").alias("slope"),
         F.regr_intercept("interest", "_w").alias("intercept"),
         F.avg("interest").alias("_mean"), F.count(F.lit(1)).alias("history_points"))

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nordstat.lookups import FIRST_YEAR
 from nordstat.plans import ingest, marts, staging
 from nordstat.sources.store import LoadResult, TableStore, publish_view
 from nordstat.sources.tables import read_table, read_wide
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 # each) then share the executors instead of running one after another.
 CONCURRENT_JOBS = 8
 
+WIDE_JOBS = ("ingest_retail_bulk", "ingest_ecommerce_bulk", "ingest_confidence_bulk")
+
 
 def run_concurrently(tasks: list[Callable[[], LoadResult]],
                      workers: int = CONCURRENT_JOBS) -> list[LoadResult]:
@@ -71,7 +74,8 @@ def build_all_marts(spark: SparkSession, folder: str, store: TableStore | None =
     store = store or TableStore.for_folder(spark, folder)
     publish_staging(spark, folder)
     view = spark.table
-    weather_from_2014 = view("stg_weather")
+    # The text date prunes row groups at the scan, which the view's derived year cannot.
+    weather_from_2014 = staging.stg_weather(read_table(spark, folder, "weather_daily").where(f"date >= '{FIRST_YEAR}-01-01'"))
     plans: list[tuple[str, Callable[[], DataFrame]]] = [
         ("mart_retail_index", lambda: marts.mart_retail_index(view("stg_national_retail"),
                                                               view("stg_retail_trade"))),
@@ -131,13 +135,16 @@ def ingest_all_sources(spark: SparkSession, folder: str, run_ts: dt.datetime | N
     def load(name: str, table: str) -> LoadResult:
         try:
             job = getattr(ingest, name)
-            if name in ("ingest_retail_bulk", "ingest_ecommerce_bulk", "ingest_confidence_bulk"):
+            if name in WIDE_JOBS:
                 rows = job(wide_df, run_ts)
             else:
                 out = job(weather if name == "ingest_weather" else stat, run_ts)
                 rows = out.rows
+            result = store.write(rows, table, skip_empty=True)
+            if name not in WIDE_JOBS:
+                # Only jobs that finished are asked for their rejects.
                 rejects[name] = out.rejects
-            return store.write(rows, table, skip_empty=True)
+            return result
         except Exception:
             log.exception("ingest job %s failed; %s keeps its previous version", name, table)
             return LoadResult(table, 0, False, store.latest_path(table))

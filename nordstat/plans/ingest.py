@@ -203,7 +203,7 @@ def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
     lists = pin(typed.filter(F.col("_kind") == "list").withColumn(
         "_list", F.from_json("body", "array<struct<id:string>>")), "_list")
     list_problem = first_problem(_base_checks() + [
-        ("bad_shape", ~F.coalesce(F.col("_list").isNotNull() & (F.size("_list") > 0), F.lit(False)))])
+        ("bad_shape", ~F.coalesce(F.col("body").rlike(r"^\s*\[") & (F.size("_list") > 0), F.lit(False)))])
     lists = pin(lists.withColumn("_problem", list_problem), "_problem")
     tables = (lists.filter(F.col("_problem").isNull())
               .groupBy("batch_id")
@@ -355,6 +355,11 @@ def ingest_oecd_confidence(payloads: DataFrame, run_ts=None) -> Ingested:
 
 
 # -- frames ----------------------------------------------------------------------
+def _whole(cell: str) -> Column:
+    """A cell as a whole number, also if written as ``50.0``; NULL if it is no number."""
+    return F.expr(f"try_cast(try_cast({cell} AS DECIMAL(38, 10)) AS BIGINT)")
+
+
 def ingest_search_weekly(payloads: DataFrame, run_ts=None) -> Ingested:
     """Weekly search interest frames melted to (week, keyword) rows; zeros and NULLs kept."""
     parsed = frames.with_frame(_select(payloads, "trends", ("interest_over_time",)))
@@ -366,7 +371,7 @@ def ingest_search_weekly(payloads: DataFrame, run_ts=None) -> Ingested:
         "payload_id", "batch_id",
         F.expr("CAST(try_cast(key AS DATE) AS TIMESTAMP_NTZ)").alias("date"),
         F.col("name").alias("keyword"),
-        F.expr("try_cast(cell AS BIGINT)").alias("search_interest"),
+        _whole("cell").alias("search_interest"),
         request_param("geo").alias("country_code"), stamp(run_ts).alias("ingested_at"))
     return Ingested(rows, _rejects(checked, F.col("_problem")))
 
@@ -380,7 +385,7 @@ def ingest_search_regional(payloads: DataFrame, run_ts=None) -> Ingested:
                                _PAYLOAD_KEYS + ["request"])
     rows = pairs.select(
         "payload_id", "batch_id", F.col("first").alias("region"),
-        F.expr("try_cast(second AS BIGINT)").alias("search_interest"),
+        _whole("second").alias("search_interest"),
         request_param("geo").alias("country_code"), F.col("name").alias("keyword"),
         stamp(run_ts).alias("ingested_at"))
     return Ingested(rows, _rejects(checked, F.col("_problem")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nordstat.lookups import FIRST_YEAR
 from nordstat.plans import marts, staging
 from nordstat.sources.store import TableStore
-from nordstat.sources.tables import read_table
+from nordstat.sources.tables import read_table, read_wide
 
 
 # -- staging -------------------------------------------------------------------
@@ -54,6 +54,10 @@ def stg_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stg_top_terms(_raw(spark, folder, "top_terms"))
 
 
+def stg_purchase_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stg_purchase_frequency(_raw(spark, folder, "eurostat_online_purchase_frequency"))
+
+
 def stg_demographics(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stg_demographics_from_survey(_raw(spark, folder, "nicotine_survey"))
 
@@ -176,7 +180,7 @@ def landing_time(spark: SparkSession, folder: str, tables: tuple[str, ...]):
     latest = None
     for name in tables:
         df = (_raw(spark, folder, name) if name != "eurostat_wide"
-              else spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet"))
+              else read_wide(spark, folder))
         value = df.agg(F.max(_LANDED_AT[name])).first()[0]
         if value is not None and (latest is None or value > latest):
             latest = value
@@ -201,7 +205,7 @@ def _ingest_payloads(spark: SparkSession, folder: str, decoder, source: str = "s
 def _ingest_wide(spark: SparkSession, folder: str, melt, table: str) -> DataFrame:
     """Melt the bulk wide extract with ``melt`` and replace ``table`` with the result."""
     ts = landing_time(spark, folder, ("eurostat_wide",))
-    wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
+    wide_df = read_wide(spark, folder)
     return _load(spark, folder, melt(wide_df, ts), table, skip_empty=False)
 
 
@@ -304,14 +308,14 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def eurostat_wide_long(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import ingest
-    return ingest.eurostat_wide_long(spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet"))
+    return ingest.eurostat_wide_long(read_wide(spark, folder))
 
 
 def stg_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
     """E-commerce staging over the bulk extract melted by ``ingest_ecommerce_bulk``."""
     from nordstat.plans import ingest
     ts = landing_time(spark, folder, ("eurostat_wide",))
-    wide_df = spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet")
+    wide_df = read_wide(spark, folder)
     return staging.stg_ecommerce(ingest.ingest_ecommerce_bulk(wide_df, ts))
 
 
@@ -322,11 +326,6 @@ def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     return build.report(spark, build.build_all_marts(spark, folder))
 
 
-def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rerun the full mart build; every mart is replaced again, so a rerun is idempotent."""
-    return build_all_marts(spark, folder)
-
-
 def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every ingest job with one shared stamp; one row per raw table with rows and ``written``."""
     from nordstat.plans import build
@@ -340,7 +339,10 @@ def safe_overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import ingest
     ts = landing_time(spark, folder, ("stat_payloads",))
     rows = ingest.ingest_national_stats(_raw(spark, folder, "stat_payloads"), ts).rows
-    return _load(spark, folder, rows, "national_stats_retail_trade", skip_empty=True)
+    store, name = _store(spark, folder), "national_stats_retail_trade"
+    store.write(rows, name, skip_empty=True)
+    # An empty load leaves the table as it was, and that is what readers see.
+    return store.read(name) if store.exists(name) else rows
 
 
 def payload_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,7 +367,7 @@ def load_row_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import reports
-    return reports.dimension_profile(spark.read.parquet(f"{folder.rstrip('/')}/eurostat_wide.parquet"))
+    return reports.dimension_profile(read_wide(spark, folder))
 
 
 def _raw_long_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

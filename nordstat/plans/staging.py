@@ -112,10 +112,14 @@ def stg_search_regional(raw: DataFrame) -> DataFrame:
 
 
 def stg_top_terms(raw: DataFrame) -> DataFrame:
-    """Top search terms: Nordic rows with a dated week, terms lower-cased (no trimming)."""
+    """Top search terms: Nordic rows with a dated week, terms lower-cased (no trimming).
+
+    Every character maps to one character: a dotted capital I becomes i, and a
+    final capital sigma the same letter as elsewhere.
+    """
     week = F.col("week").cast("date")
     return (raw.filter(F.col("country_code").isin(*NORDIC) & F.col("week").isNotNull())
-            .select(week.alias("week"), "country_code", F.lower("term").alias("term"),
+            .select(week.alias("week"), "country_code", F.lower(F.translate("term", "\u0130\u03a3", "i\u03c3")).alias("term"),
                     "rank", "score",
                     F.year(week).cast("bigint").alias("year"),
                     F.month(week).cast("bigint").alias("month"),

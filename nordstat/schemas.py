@@ -35,6 +35,8 @@ RAW_DDL: dict[str, str] = {
                       "unit string, pct_value double, ingested_at timestamp"),
     "nicotine_survey": ("country_code string, year bigint, age_group string, gender string, "
                         "product string, pct_users double, source string, ingested_at timestamp"),
+    "eurostat_online_purchase_frequency": ("country_code string, period string, pct_value double, "
+                                           "ingested_at timestamp"),
 }
 
 # Identifier columns of the bulk wide extract; every other column is a period.

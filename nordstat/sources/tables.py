@@ -16,12 +16,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where table ``name`` lies: its base file or folder and any deliveries ``<name>-*.parquet``."""
+    base = table_path(folder, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}-*.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(status.getPath().toString() for status in files.globStatus(path) or [])
+    exists = files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base))
+    return [base, *found] if exists or not found else found
+
+
 def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
-    """Full scan of a table in ``folder``; the declared schema is applied if known."""
+    """Full scan of a table in ``folder``, deliveries included; the declared schema is applied if known."""
     reader = spark.read
     if declared and name in RAW_DDL:
         reader = reader.schema(raw_schema(name))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(*table_paths(spark, folder, name))
 
 
 def read_payloads(spark: SparkSession, folder: str, name: str = "stat_payloads") -> DataFrame:
@@ -30,8 +40,8 @@ def read_payloads(spark: SparkSession, folder: str, name: str = "stat_payloads")
 
 
 def read_wide(spark: SparkSession, folder: str, name: str = "eurostat_wide") -> DataFrame:
-    """The bulk wide extract; period columns are discovered from the file footer."""
-    return spark.read.parquet(table_path(folder, name))
+    """The bulk wide extract with the period columns of all its files, as later extracts add months."""
+    return spark.read.option("mergeSchema", True).parquet(*table_paths(spark, folder, name))
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -15,14 +15,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    New files matching ``<name>.parquet`` or ``<name>-*.parquet`` (appended
-    deliveries) are picked up as they arrive; the declared schema is used.
+    ``<name>.parquet`` and ``<name>-*.parquet`` (appended deliveries), each a
+    file or a folder of part files, are picked up as they arrive, as batch reads
+    take them; the declared schema is used.
     """
-    reader = (spark.readStream.schema(raw_schema(name))
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(raw_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def checkpoint_location(spark: SparkSession, store: TableStore, query: str) -> str:

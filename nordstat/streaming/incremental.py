@@ -7,10 +7,11 @@ untouched months keep their values, and the result equals a full rebuild.
 The retail side is re-derived from the current raw retail tables on every
 refresh (it is one row per country and month).
 
-The totals table records the last streaming epoch it includes, and both are
-committed in one atomic version: a refresh interrupted before the commit is
-rerun from the checkpoint, and a replayed epoch that was already committed is
-skipped, so totals are never double counted.
+The totals table records the stream it was built by and the last epoch it
+includes, all committed in one atomic version: a refresh interrupted before the
+commit is rerun from the checkpoint, and a replayed epoch that was already
+committed is skipped, so totals are never double counted. A stream with a new
+checkpoint reads every landed row again, so its first epoch starts new totals.
 """
 
 from __future__ import annotations
@@ -68,18 +69,22 @@ def refresh_weather_retail(spark: SparkSession, folder: str, store: TableStore,
     """Fold newly landed weather rows into the totals and republish the mart."""
     daily = staging.stg_weather(stream_table(spark, folder, "weather_daily", max_files_per_trigger))
 
+    checkpoint = checkpoint_location(spark, store, TOTALS_TABLE)
+
     def fold(batch: DataFrame, epoch: int) -> None:
+        # Spark writes the identity of a stream into its checkpoint when it first starts.
+        stream = spark.read.text(f"{checkpoint}/metadata").first()[0]
         current = store.read(TOTALS_TABLE) if store.exists(TOTALS_TABLE) else None
-        if current is not None:
-            done = current.agg(F.max("_epoch")).first()[0]
-            if done is not None and done >= epoch:
-                return
-        totals = add_totals(current.drop("_epoch") if current is not None else None,
-                            month_totals(batch))
-        store.write(totals.withColumn("_epoch", F.lit(epoch).cast("bigint")), TOTALS_TABLE)
+        done = current.where(F.col("_stream") == stream).agg(F.max("_epoch")).first()[0] if current is not None else None
+        if done is None:
+            current = None
+        elif done >= epoch:
+            return
+        totals = add_totals(current.drop("_stream", "_epoch") if current is not None else None, month_totals(batch))
+        store.write(totals.withColumns({"_stream": F.lit(stream), "_epoch": F.lit(epoch).cast("bigint")}), TOTALS_TABLE)
 
     run_until_idle(daily.writeStream.foreachBatch(fold)
-                   .option("checkpointLocation", checkpoint_location(spark, store, TOTALS_TABLE)),
+                   .option("checkpointLocation", checkpoint),
                    timeout_s)
     return publish_weather_retail(spark, folder, store)
 

@@ -14,7 +14,7 @@ from nordstat.session import STORE_ROOT_CONF, ensure_checkpoint_dir, local_sessi
 
 TABLES = ("weather_daily", "weather_payloads", "stat_payloads", "eurostat_wide", "search_weekly",
           "search_regional", "top_terms", "eurostat_retail", "national_retail",
-          "consumer_confidence", "buying_online", "nicotine_survey")
+          "consumer_confidence", "buying_online", "nicotine_survey", "eurostat_online_purchase_frequency")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -25,7 +25,7 @@ SOURCE = data_dir("sf0.01")
 def _landing(tables=("national_retail", "eurostat_retail")):
     folder = tempfile.mkdtemp(prefix="nordstat-landing-")
     for name in tables:
-        shutil.copy(os.path.join(SOURCE, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(SOURCE, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
