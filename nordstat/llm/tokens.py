@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 DOCUMENT_END = (0).to_bytes(4, "little")
@@ -20,26 +21,45 @@ class WordEncoder:
     in each batch, with the same result.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         # Strings such as <|endoftext|> in a document are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
+        # Digits are always tokens of their own, so a zero can mark where a word ends.
+        self.mark = self.tokenizer.encode("0", add_special_tokens=False).ids
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: list[str | None], together: int = 256) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers, and the closing id."""
-        split = [(text or "").encode("utf-8", "replace").lower().split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        ids = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in new], add_special_tokens=False)
-        fresh = {word: b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids) for word, found in zip(new, ids)}
-        if len(self.known) + len(fresh) <= self.limit:
-            self.known.update(fresh)
-            table = self.known
-        else:
-            table = {word: fresh[word] if word in fresh else self.known[word] for word in set().union(*split)}
-        for words in split:
-            yield b"".join(map(table.__getitem__, words)) + DOCUMENT_END
+        for at in range(0, len(texts), together):
+            split = [(text or "").encode("utf-8", "replace").lower().split() for text in texts[at:at + together]]
+            distinct = set().union(*split)
+            fresh = dict(self._encode_words([word for word in distinct if word not in self.known]))
+            if len(self.known) + len(fresh) <= self.limit:
+                self.known.update(fresh)
+                table = self.known
+            else:
+                table = {word: fresh[word] if word in fresh else self.known[word] for word in distinct}
+            for words in split:
+                yield b"".join(map(table.__getitem__, words)) + DOCUMENT_END
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids. Many words are encoded as one text, with a marked end after each."""
+        plain = [word for word in words if b"0" not in word]
+        lines = [plain[at:at + 512] for at in range(0, len(plain), 512)]
+        texts = [b" 0 ".join([*line, b""]).decode("utf-8") for line in lines]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = (np.flatnonzero(ids == self.mark[0]) * ID_BYTES).tolist()
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(line, ends, strict=True):
+                yield word, raw[start:end]
+                start = end + ID_BYTES
+        marked = [word for word in words if b"0" in word]
+        found = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in marked], add_special_tokens=False)
+        for word, ids in zip(marked, found):
+            yield word, np.array(ids.ids, dtype="<u4").tobytes()
 
 
 _encoders: dict[str, WordEncoder] = {}
