@@ -57,9 +57,11 @@ def learn_profiles(docs: DataFrame, size: int = 300) -> dict[str, list[int]]:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                grams, counts = count_grams(" ".join(texts))
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+            # Few texts at a time, as the n-grams of a text take many times its size.
+            for at in range(0, len(batch), 256):
+                for lang, texts in batch.iloc[at:at + 256].groupby("lang")["text"]:
+                    grams, counts = count_grams(" ".join(texts))
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
     found = (docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
              .mapInPandas(count, "lang string, gram long, n long")
