@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) ->
         step = capacity * ID_BYTES
         for batch in batches:
             rows = [(row, at // step, at // ID_BYTES, len(part) // ID_BYTES, zlib.crc32(part))
-                    for row, ids in enumerate(encoder.encode(batch["text"].to_pylist()))
+                    for row, ids in enumerate(encoder.encode(batch["text"]))
                     for at in range(0, len(ids), step) for part in (ids[at:at + step],)]
             row, piece, start, length, crc = np.array(rows, dtype=np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_pydict({

@@ -106,7 +106,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
                 yield pa.RecordBatch.from_arrays([numbers, *map(pa.array, zip(*some), types)], names)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 waiting += [(doc_id, at // ID_BYTES, ids[at:at + step]) for at in range(0, len(ids), step)]
                 if len(waiting) >= together:
                     yield from flush()

@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def _ids(text):
 
 def test_word_by_word_ids_equal_whole_text_ids():
     for limit in (0, 5, 100_000):
-        got = list(WordEncoder(_file("word_bpe_49k.json"), limit).encode(TEXTS))
-        assert got == [_ids(text).tobytes() for text in TEXTS]
+        texts = [*TEXTS, "Plain words, naïve ÉTÉ $$$ end... don't a's' «no». e\u0301,\u0301 ", "same words, naïve end..."]
+        got = list(WordEncoder(_file("word_bpe_49k.json"), limit).encode(pa.array(texts), together=3))
+        assert got == [_ids(text).tobytes() for text in texts]
 
 
 def test_token_counts_equal_a_separate_search(docs):
