@@ -535,3 +535,54 @@ def weather_partial_months(spark: SparkSession, folder: str) -> DataFrame:
 def search_keyword_variants(spark: SparkSession, folder: str) -> DataFrame:
     from nordstat.plans import reports
     return reports.search_keyword_variants(_raw(spark, folder, "search_weekly"))
+
+
+# -- checks and panels -------------------------------------------------------------
+def mart_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Test the seven marts: repeated keys, missing measures, unnamed countries."""
+    from nordstat.plans import checks
+    return checks.mart_tests({
+        "mart_retail_index": build_retail_index(spark, folder),
+        "mart_weather_retail": _weather_retail(spark, folder),
+        "mart_consumer_trends": build_consumer_trends(spark, folder),
+        "mart_consumer_behavior": build_consumer_behavior(spark, folder),
+        "mart_nicotine_profiles": build_nicotine_profiles(spark, folder),
+        "mart_search_weekly": build_search_weekly(spark, folder),
+        "mart_search_regional": build_search_regional(spark, folder),
+    })
+
+
+def eurostat_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each published figure changed between the bulk extracts."""
+    from nordstat.plans import checks
+    return checks.eurostat_revisions(eurostat_wide_long(spark, folder))
+
+
+def search_series_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested search series that a fetch run landed no rows for."""
+    from nordstat.plans import checks, ingest
+    payloads = _raw(spark, folder, "stat_payloads")
+    return checks.search_series_missing(payloads, {
+        "interest_over_time": ingest.ingest_search_weekly(payloads).rows,
+        "interest_by_region": ingest.ingest_search_regional(payloads).rows,
+    })
+
+
+def weather_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Date ranges still to fetch per weather station."""
+    from nordstat.plans import checks
+    return checks.weather_fetch_plan(_raw(spark, folder, "weather_daily"))
+
+
+def country_month_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """All monthly sources side by side per Nordic country."""
+    from nordstat.plans import panels
+    return panels.country_month_panel(
+        build_retail_index(spark, folder), stg_confidence(spark, folder), _weather_from(spark, folder, FIRST_YEAR),
+        build_search_weekly(spark, folder), stg_buying_online(spark, folder))
+
+
+def retail_index_rebased(spark: SparkSession, folder: str) -> DataFrame:
+    """Best available retail index with every series on the base 2021 = 100."""
+    from nordstat.plans import panels
+    return panels.retail_index_rebased(stg_national_retail(spark, folder), _raw(spark, folder, "eurostat_retail"))

@@ -37,6 +37,10 @@ def reference_sql() -> dict[str, str]:
         "JOIN stat_payloads s ON s.payload_id = n.payload_id")
     found["replay_national_loads"] = replay_sql(national)
     found["ingest_all_sources"] = ingest_counts_sql(found)
+    found["mart_tests"] = mart_tests_sql(found)
+    found["eurostat_revisions"] = revisions_sql(found["eurostat_wide_long"])
+    found["search_series_missing"] = missing_series_sql(found)
+    found["country_month_panel"] = panel_sql(found)
     return found
 
 
@@ -109,3 +113,70 @@ e AS (SELECT period, avg(pct_value) AS eurostat_value FROM consumer_confidence
       WHERE country_code = 'NO' AND pct_value IS NOT NULL GROUP BY period)
 SELECT coalesce(o.period, e.period) AS period, o.oecd_value, e.eurostat_value
 FROM o FULL OUTER JOIN e ON o.period = e.period"""
+
+
+def mart_tests_sql(statements: dict[str, str]) -> str:
+    """Rows of each mart that repeat a key, lack the measure or lack a country name."""
+    keys = {"mart_retail_index": ("period", "retail_index"), "mart_weather_retail": ("year, month", "retail_index"),
+            "mart_consumer_trends": ("period", "confidence_value"),
+            "mart_consumer_behavior": ("year, month", "confidence_value"),
+            "mart_nicotine_profiles": ("year, age_group, gender, product", "pct_users"),
+            "mart_search_weekly": ("week_start, keyword", "search_interest"),
+            "mart_search_regional": ("region, keyword", "search_interest")}
+    parts = []
+    for name, (key, measure) in keys.items():
+        mart = f"({_strip_comments(statements[name])}) AS m"
+        for test, failing in (
+                ("unique_key", f"(SELECT count(*) FROM {mart}) - (SELECT count(*) FROM (SELECT DISTINCT country_code, {key} FROM {mart}))"),
+                ("measure_not_null", f"(SELECT count(*) FROM {mart} WHERE {measure} IS NULL)"),
+                ("country_named", f"(SELECT count(*) FROM {mart} WHERE country_name IS NULL)")):
+            parts.append(f"SELECT '{name}' AS table_name, '{test}' AS test, {failing} AS failing_rows")
+    return f"SELECT *, failing_rows = 0 AS passed FROM ({' UNION ALL '.join(parts)})"
+
+
+def revisions_sql(wide_long: str) -> str:
+    """First and latest value of every figure, by the time of the extracts that hold it."""
+    figure = "dataset, freq, indic_bt, indic, indic_is, size_emp, nace_r2, s_adj, unit, country_code, period"
+    return f"""
+WITH v AS (SELECT {figure}, extracted_at, avg(value) AS value FROM ({_strip_comments(wide_long)}) GROUP BY ALL)
+SELECT {figure}, count(*) AS versions, arg_min(value, extracted_at) AS first_value,
+       arg_max(value, extracted_at) AS latest_value,
+       arg_max(value, extracted_at) - arg_min(value, extracted_at) AS revision
+FROM v GROUP BY {figure}"""
+
+
+def missing_series_sql(statements: dict[str, str]) -> str:
+    """Requested search series without a decoded row in a fetch run."""
+    return f"""
+WITH requested(country_code, keyword) AS (VALUES
+  ('SE', 'snus'), ('SE', 'nikotinpåsar'), ('SE', 'ZYN'), ('NO', 'snus'), ('NO', 'nikotinposer'), ('NO', 'ZYN'),
+  ('DK', 'snus'), ('DK', 'nikotinposer'), ('DK', 'ZYN'), ('FI', 'nuuska'), ('FI', 'nikotiinipussit'), ('FI', 'ZYN')),
+landed AS (
+  SELECT batch_id, 'interest_over_time' AS dataset, country_code, keyword FROM ({_strip_comments(statements["ingest_search_weekly"])})
+  UNION SELECT batch_id, 'interest_by_region', country_code, keyword FROM ({_strip_comments(statements["ingest_search_regional"])})),
+runs AS (SELECT batch_id, dataset, min(requested_at) AS requested_at FROM stat_payloads
+         WHERE provider = 'trends' AND dataset IN ('interest_over_time', 'interest_by_region') GROUP BY ALL)
+SELECT batch_id, dataset, country_code, keyword, requested_at FROM runs, requested
+WHERE (batch_id, dataset, country_code, keyword) NOT IN (
+  SELECT (batch_id, dataset, country_code, keyword) FROM landed WHERE country_code IS NOT NULL AND keyword IS NOT NULL)"""
+
+
+def panel_sql(statements: dict[str, str]) -> str:
+    """Means of every source for each Nordic country and month that any monthly source holds."""
+    retail, confidence, weather, search, buying = (f"({_strip_comments(statements[name])})" for name in (
+        "mart_retail_index", "stg_confidence", "mart_weather_retail", "mart_search_weekly", "stg_buying_online"))
+    at = "x.country_code = k.country_code AND x.year = k.year AND x.month = k.month"
+    return f"""
+WITH r AS {retail}, c AS {confidence}, w AS {weather}, b AS {buying},
+s AS (SELECT * FROM {search} WHERE product_category IS NOT NULL),
+k AS (SELECT country_code, year, month FROM r UNION SELECT country_code, year, month FROM c
+      UNION SELECT country_code, year, month FROM w UNION SELECT country_code, year, month FROM s)
+SELECT country_code, year, month,
+  (SELECT avg(retail_index) FROM r x WHERE {at}) AS retail_index,
+  (SELECT avg(confidence_value) FROM c x WHERE {at}) AS confidence_value,
+  (SELECT max(avg_temp_c) FROM w x WHERE {at}) AS avg_temp_c,
+  (SELECT max(total_precipitation_mm) FROM w x WHERE {at}) AS total_precipitation_mm,
+  (SELECT avg(search_interest) FROM s x WHERE {at} AND product_category = 'Snus') AS snus_interest,
+  (SELECT avg(search_interest) FROM s x WHERE {at} AND product_category = 'Nicotine Pouches') AS pouch_interest,
+  (SELECT avg(ecommerce_pct) FROM b x WHERE x.country_code = k.country_code AND x.year = k.year) AS online_buying_pct
+FROM k WHERE country_code IN ('SE', 'NO', 'DK', 'FI') AND year >= 2014"""
