@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -19,3 +20,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
     re-run its whole lineage (decoding every payload body) a second time.
     """
     return big.join(small, on, how)
+
+
+def join_counted(big: DataFrame, small: DataFrame, on, how: str = "inner", most_rows: int = 100_000) -> DataFrame:
+    """Join ``big`` to a table of short rows that is cheap to compute, counting it first.
+
+    With at most ``most_rows`` rows it is broadcast, so ``big`` is not shuffled
+    at all; with more the join is left to adaptive execution.
+    """
+    few = small.limit(most_rows + 1).count() <= most_rows
+    return big.join(F.broadcast(small) if few else small, on, how)

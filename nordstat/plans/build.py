@@ -117,43 +117,35 @@ def report(spark: SparkSession, results: list[LoadResult], with_written: bool =
 
 def ingest_all_sources(spark: SparkSession, folder: str, run_ts: dt.datetime | None,
                        store: TableStore | None = None,
-                       workers: int = CONCURRENT_JOBS) -> tuple[list[LoadResult], DataFrame]:
+                       workers: int = CONCURRENT_JOBS) -> tuple[list[LoadResult], DataFrame | None]:
     """Run every ingest job once with one shared run timestamp.
 
     Each raw table is replaced atomically; an empty result leaves the table
     as it was (``written`` false); a failing job is logged and reported with
-    no rows while the others carry on. Returns the load results and the
-    rejected payloads of all jobs (also stored as ``payload_quarantine``).
+    no rows while the others carry on. The rejected payloads of all jobs are
+    found in one pass beside them and stored as ``payload_quarantine``. Returns
+    the load results and that table, or None if it was never written.
     """
     from nordstat.plans.jobs import RAW_TARGETS
     store = store or TableStore.for_folder(spark, folder)
     stat = read_table(spark, folder, "stat_payloads")
     weather = read_table(spark, folder, "weather_payloads")
     wide_df = read_wide(spark, folder)
-    rejects: dict[str, DataFrame] = {}
 
-    def load(name: str, table: str) -> LoadResult:
+    def rows_of(name: str) -> DataFrame:
+        job = getattr(ingest, name)
+        if name in WIDE_JOBS:
+            return job(wide_df, run_ts)
+        return job(weather if name == "ingest_weather" else stat, run_ts).rows
+
+    def load(name: str, table: str, rows: Callable[[], DataFrame], skip_empty: bool = True) -> LoadResult:
         try:
-            job = getattr(ingest, name)
-            if name in WIDE_JOBS:
-                rows = job(wide_df, run_ts)
-            else:
-                out = job(weather if name == "ingest_weather" else stat, run_ts)
-                rows = out.rows
-            result = store.write(rows, table, skip_empty=True)
-            if name not in WIDE_JOBS:
-                # Only jobs that finished are asked for their rejects.
-                rejects[name] = out.rejects
-            return result
+            return store.write(rows(), table, skip_empty=skip_empty)
         except Exception:
-            log.exception("ingest job %s failed; %s keeps its previous version", name, table)
+            log.exception("%s failed; %s keeps its previous version", name, table)
             return LoadResult(table, 0, False, store.latest_path(table))
 
-    results = run_concurrently([lambda n=n, t=t: load(n, t) for n, t in RAW_TARGETS.items()], workers)
-    parts = [rejects[name] for name in RAW_TARGETS if name in rejects]
-    if parts:
-        quarantine = parts[0]
-        for part in parts[1:]:
-            quarantine = quarantine.unionByName(part)
-        store.write(quarantine.select(*ingest.REJECT_COLUMNS), "payload_quarantine")
-    return results, store.read("payload_quarantine")
+    tasks = [lambda n=n, t=t: load(n, t, lambda: rows_of(n)) for n, t in RAW_TARGETS.items()]
+    tasks.append(lambda: load("quarantine", "payload_quarantine", lambda: ingest.rejected_payloads(stat, weather), False))
+    results = run_concurrently(tasks, workers)[:-1]
+    return results, store.read("payload_quarantine") if store.exists("payload_quarantine") else None

@@ -161,10 +161,12 @@ def ingest_retail_se(payloads: DataFrame, run_ts=None, time_dimension: str = "ti
     return Ingested(rows, _rejects(checked, F.col("_problem")))
 
 
+def _has_series(time_dimension: str = "Tid") -> Column:
+    return F.col("_cube.dense").isNotNull() & jsonstat.dimension_codes(time_dimension).isNotNull()
+
+
 def _series_problem(time_dimension: str) -> Column:
-    has_series = (F.col("_cube.dense").isNotNull()
-                  & jsonstat.dimension_codes(time_dimension).isNotNull())
-    return first_problem(_base_checks() + [("bad_shape", ~F.coalesce(has_series, F.lit(False)))])
+    return first_problem(_base_checks() + [("bad_shape", ~F.coalesce(_has_series(time_dimension), F.lit(False)))])
 
 
 def _national_series(payloads: DataFrame, provider: str, dataset: str, country: str, source: str,
@@ -189,6 +191,13 @@ def ingest_retail_dk(payloads: DataFrame, run_ts=None) -> Ingested:
     return _national_series(payloads, "dst", "DETA212A", "DK", "DST", run_ts)
 
 
+_TABLE_LIST = "array<struct<id:string>>"
+
+
+def _names_a_table() -> Column:
+    return F.col("body").rlike(r"^\s*\[") & (F.size("_list") > 0)
+
+
 def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
     """Finnish retail volume: table from the list, codes from its metadata, cells from its data.
 
@@ -201,9 +210,9 @@ def ingest_retail_fi(payloads: DataFrame, run_ts=None) -> Ingested:
     typed = statfin.withColumn("_kind", F.get(kind, 0)).withColumn("_table", F.get(kind, 1))
 
     lists = pin(typed.filter(F.col("_kind") == "list").withColumn(
-        "_list", F.from_json("body", "array<struct<id:string>>")), "_list")
+        "_list", F.from_json("body", _TABLE_LIST)), "_list")
     list_problem = first_problem(_base_checks() + [
-        ("bad_shape", ~F.coalesce(F.col("body").rlike(r"^\s*\[") & (F.size("_list") > 0), F.lit(False)))])
+        ("bad_shape", ~F.coalesce(_names_a_table(), F.lit(False)))])
     lists = pin(lists.withColumn("_problem", list_problem), "_problem")
     tables = (lists.filter(F.col("_problem").isNull())
               .groupBy("batch_id")
@@ -293,20 +302,34 @@ def _unknown_code_expr(dims_and_codes: dict[str, list[str]]) -> Column:
         f"i -> _cube.dense[i] IS NOT NULL AND ({' OR '.join(tests)}))")
 
 
+def _has_dimensions(*names: str) -> Column:
+    return F.expr(" AND ".join(f"array_contains(_cube.id, '{d}')" for d in names))
+
+
+def _is_swedish_survey() -> Column:
+    dims = (FHM_PRODUCT_DIM, FHM_ESTIMATE_DIM, FHM_AGE_DIM, FHM_SEX_DIM, FHM_YEAR_DIM)
+    return _has_dimensions(*dims) & (F.size(F.col("_cube.dense")) == F.col("_cube.total"))
+
+
+def _unknown_survey_code() -> Column:
+    return _unknown_code_expr({FHM_PRODUCT_DIM: list(FHM_PRODUCTS), FHM_AGE_DIM: list(FHM_AGES),
+                               FHM_SEX_DIM: list(FHM_SEXES)})
+
+
+def _is_norwegian_survey() -> Column:
+    return (_has_dimensions("Kjonn", "Alder", "ContentsCode", "Tid")
+            & (F.size(F.col("_cube.dense")) >= F.col("_cube.total")))
+
+
 def ingest_demographics_se(payloads: DataFrame, run_ts=None) -> Ingested:
     """Swedish survey cube: daily snus and nicotine-pouch users by age, sex and year.
 
     A product, age or sex code outside the known lists on a non-NULL cell
     rejects the whole payload (``unknown_code``).
     """
-    dims = (FHM_PRODUCT_DIM, FHM_ESTIMATE_DIM, FHM_AGE_DIM, FHM_SEX_DIM, FHM_YEAR_DIM)
-    has_dims = F.expr(" AND ".join(f"array_contains(_cube.id, '{d}')" for d in dims))
-    exact = F.size(F.col("_cube.dense")) == F.col("_cube.total")
-    unknown = _unknown_code_expr({FHM_PRODUCT_DIM: list(FHM_PRODUCTS), FHM_AGE_DIM: list(FHM_AGES),
-                                  FHM_SEX_DIM: list(FHM_SEXES)})
     cubes = jsonstat.with_cube(payloads.filter(F.col("provider") == "fhm"))
     checked = pin(cubes.withColumn(
-        "_problem", _cube_problem(has_dims & exact, [("unknown_code", unknown)])), "_problem")
+        "_problem", _cube_problem(_is_swedish_survey(), [("unknown_code", _unknown_survey_code())])), "_problem")
     cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()), _PAYLOAD_KEYS,
                                 only=_codes_at({FHM_ESTIMATE_DIM: (FHM_ESTIMATE_SHARE,)}))
     c = F.col("coords")
@@ -323,11 +346,8 @@ def ingest_demographics_se(payloads: DataFrame, run_ts=None) -> Ingested:
 
 def ingest_demographics_no(payloads: DataFrame, run_ts=None) -> Ingested:
     """Norwegian survey cube (table 07692): daily snus users by sex, age band and year."""
-    has_dims = F.expr(" AND ".join(f"array_contains(_cube.id, '{d}')"
-                                   for d in ("Kjonn", "Alder", "ContentsCode", "Tid")))
-    long_enough = F.size(F.col("_cube.dense")) >= F.col("_cube.total")
     cubes = jsonstat.with_cube(_select(payloads, "ssb", ("07692",)))
-    checked = pin(cubes.withColumn("_problem", _cube_problem(has_dims & long_enough)), "_problem")
+    checked = pin(cubes.withColumn("_problem", _cube_problem(_is_norwegian_survey())), "_problem")
     cells = jsonstat.cube_cells(checked.filter(F.col("_problem").isNull()), _PAYLOAD_KEYS)
     c = F.col("coords")
     rows = cells.select(
@@ -411,6 +431,58 @@ def ingest_weather(weather_payloads: DataFrame, run_ts=None, start_date: str | N
     return Ingested(rows, _rejects(checked, F.col("_problem"), "weather_payloads"))
 
 
+# -- rejects of all jobs -----------------------------------------------------------
+def rejected_payloads(payloads: DataFrame, weather_payloads: DataFrame) -> DataFrame:
+    """The payloads that any job rejects, with the reason that job gives.
+
+    One pass over each payload table: every row is parsed only the way its
+    provider and dataset call for. Metadata and data payloads of a Finnish fetch
+    run whose table list is empty are no rejects of their own; the lists, a few
+    short bodies, are read once more to find such runs.
+    """
+    provider, request = F.col("provider"), F.get(F.split("request", ":", 2), 0)
+
+    def landed(name: str, *datasets: str) -> Column:
+        return (provider == name) & F.col("dataset").isin(*datasets)
+
+    finnish = landed("statfin", "vkm")
+    form = (F.when(landed("eurostat", *BUYING_ONLINE_DATASETS, "ei_bsco_m", "sts_trtu_m")
+                   | (finnish & (request == "data")), "cube")
+            .when(landed("ssb", "07129") | landed("dst", "DETA212A"), "series")
+            .when(provider == "fhm", "swedish survey").when(landed("ssb", "07692"), "norwegian survey")
+            .when(landed("oecd", "MEI"), "sdmx").when(landed("trends", "interest_over_time"), "weekly frame")
+            .when(landed("trends", "interest_by_region"), "regional frame")
+            .when(finnish & (request == "list"), "list").when(finnish & (request == "meta"), "meta"))
+    known = pin(payloads.withColumn("_form", form), "_form").where("_form IS NOT NULL")
+
+    def with_body_of(df: DataFrame, *forms: str) -> DataFrame:
+        return df.withColumn("_own", F.when(F.col("_form").isin(*forms), F.col("body")))
+
+    parsed = jsonstat.with_cube(with_body_of(known, "cube", "series", "swedish survey", "norwegian survey"), "_own")
+    parsed = sdmx.with_sdmx(with_body_of(parsed, "sdmx"), "_own")
+    parsed = frames.with_frame(with_body_of(parsed, "weekly frame", "regional frame"), "_own")
+    parsed = pin(with_body_of(parsed, "list", "meta").withColumn("_list", F.from_json("_own", _TABLE_LIST))
+                 .withColumn("_vars", metadata.parse_meta("_own")), "_list", "_vars")
+    shapes = {"cube": F.col("_cube.shape_ok"), "series": _has_series(),
+              "swedish survey": F.col("_cube.shape_ok") & _is_swedish_survey(),
+              "norwegian survey": F.col("_cube.shape_ok") & _is_norwegian_survey(),
+              "sdmx": sdmx.sdmx_shape_ok(), "weekly frame": frames.frame_ok(first_column="date"),
+              "regional frame": frames.frame_ok(width=2), "list": _names_a_table(), "meta": F.col("_vars").isNotNull()}
+    shape_ok = F.lit(False)
+    for name, ok in shapes.items():
+        shape_ok = F.when(F.col("_form") == name, ok).otherwise(shape_ok)
+    problem = first_problem(_base_checks() + [
+        ("bad_shape", ~shape_ok),
+        ("unknown_code", F.when(F.col("_form") == "swedish survey", _unknown_survey_code()).otherwise(False))])
+    found = parsed.select("payload_id", "batch_id", "provider", "dataset", "_form", problem.alias("reason")).where("reason IS NOT NULL")
+    listless = (payloads.where(finnish & (request == "list")).where(F.size(F.from_json("body", _TABLE_LIST)) == 0)
+                .select(F.col("batch_id").alias("_listless")).distinct())
+    own = found.join(listless, (F.col("batch_id") == F.col("_listless")) & (provider == "statfin")
+                     & (F.col("_form") != "list"), "left_anti")
+    return (own.select("payload_id", F.lit("stat_payloads").alias("table_name"), "provider", "dataset", "reason")
+            .unionByName(ingest_weather(weather_payloads).rejects))
+
+
 # -- bulk wide extracts ----------------------------------------------------------
 def _wide_rows(wide_df: DataFrame, dataset: str, filters: dict[str, str], ids: list[str],
                value_name: str, run_ts) -> DataFrame:

@@ -449,8 +449,12 @@ def confidence_oecd_vs_eurostat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_national_loads(spark: SparkSession, folder: str) -> DataFrame:
-    from nordstat.plans import reports
-    return reports.replay_national_loads(_raw(spark, folder, "stat_payloads"))
+    """The national raw table after loading every fetch batch in time order."""
+    from nordstat.plans import ingest, reports
+    payloads, store = _raw(spark, folder, "stat_payloads"), _store(spark, folder)
+    # Stored once, so that finding the last load does not decode every payload again.
+    store.write(ingest.ingest_national_stats(payloads, F.lit(None).cast("timestamp")).rows, "national_loads")
+    return reports.replay_national_loads(payloads, store.read("national_loads"))
 
 
 # -- analytics -------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nordstat.functions import country_name, product_category, search_type, survey_country_name
 from nordstat.lookups import FIRST_YEAR
-from nordstat.operators.joins import join_small
+from nordstat.operators.joins import join_counted
 
 RETAIL_INDEX_COLUMNS = ("country_code", "country_name", "period", "year", "month",
                         "retail_index", "data_source")
@@ -105,13 +105,13 @@ def mart_nicotine_profiles(stg_demographics: DataFrame) -> DataFrame:
     The greatest year per (country, product) is computed with a grouped
     aggregate and joined back, instead of a window: a window would put every
     row of one country and product into a single task, while the aggregate is
-    combined map-side and the joined side (one row per group, size-checked)
-    is broadcast.
+    combined map-side and the joined side (one row per group) is counted, then
+    broadcast, so the survey rows are never shuffled.
     """
     latest = stg_demographics.groupBy("country_code", "product").agg(
         F.max("year").alias("_latest_year")).select(
         F.col("country_code").alias("_cc"), F.col("product").alias("_product"), "_latest_year")
-    joined = join_small(
+    joined = join_counted(
         stg_demographics, latest,
         on=(F.col("country_code").eqNullSafe(F.col("_cc"))
             & F.col("product").eqNullSafe(F.col("_product"))),

@@ -39,13 +39,7 @@ def payload_inventory(stat_payloads: DataFrame, weather_payloads: DataFrame) ->
 def payload_quarantine(stat_payloads: DataFrame, weather_payloads: DataFrame) -> DataFrame:
     """Payloads the ingest jobs reject, each with the first reason that applies."""
     from nordstat.plans import ingest
-    jobs = [ingest.ingest_buying_online, ingest.ingest_confidence, ingest.ingest_national_stats,
-            ingest.ingest_oecd_confidence, ingest.ingest_search_weekly,
-            ingest.ingest_search_regional, ingest.ingest_demographics_se,
-            ingest.ingest_demographics_no]
-    rejects = [job(stat_payloads).rejects for job in jobs]
-    rejects.append(ingest.ingest_weather(weather_payloads).rejects)
-    return union_all(rejects).select(*ingest.REJECT_COLUMNS)
+    return ingest.rejected_payloads(stat_payloads, weather_payloads).select(*ingest.REJECT_COLUMNS)
 
 
 def load_row_audit(national_rows: DataFrame) -> DataFrame:
@@ -250,23 +244,22 @@ def confidence_oecd_vs_eurostat(oecd_rows: DataFrame, stg_confidence: DataFrame)
     return oecd.join(eurostat, "period", "full_outer").select("period", "oecd_value", "eurostat_value")
 
 
-def replay_national_loads(payloads: DataFrame) -> DataFrame:
+def replay_national_loads(payloads: DataFrame, rows: DataFrame) -> DataFrame:
     """The national raw table after loading each fetch batch in time order.
 
     Loading batch after batch with overwrite and skip-empty leaves exactly the
     rows of the last batch (by earliest ``requested_at``) that has any rows,
     stamped with that batch's time. That closed form is computed directly:
-    decode once, find the last non-empty batch with one small aggregate, and
-    keep its rows; no per-batch loop of writes.
+    find the last non-empty batch with one small aggregate and keep its rows.
+    ``rows`` are the decoded rows of all batches; they are read twice, so they
+    should be a stored table.
     """
-    from nordstat.plans import ingest
     national_sources = ((F.col("provider") == "eurostat") & (F.col("dataset") == "sts_trtu_m")) | \
         ((F.col("provider") == "ssb") & (F.col("dataset") == "07129")) | \
         ((F.col("provider") == "dst") & (F.col("dataset") == "DETA212A")) | \
         ((F.col("provider") == "statfin") & (F.col("dataset") == "vkm"))
     batch_time = (payloads.filter(national_sources).groupBy("batch_id")
                   .agg(F.min("requested_at").alias("_batch_ts")))
-    rows = ingest.ingest_national_stats(payloads, F.lit(None).cast("timestamp")).rows
     nonempty = rows.select("batch_id").distinct().join(batch_time, "batch_id")
     last = nonempty.agg(F.max_by(F.struct("batch_id", "_batch_ts"),
                                  F.struct("_batch_ts", "batch_id")).alias("_last")) \

@@ -63,3 +63,16 @@ def test_payloads_partitioned_by_provider_and_dataset_are_pruned(spark, tmp_path
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     plan = _plan(ingest.ingest_confidence(foldered).rows)
     assert re.search(r"PartitionFilters: \[[^\]]*\(provider#\d+ = eurostat\)", plan), plan
+
+
+def test_rejects_scan_each_payload_table_once_but_for_the_lists(spark):
+    rejects = ingest.rejected_payloads(read_table(spark, data_dir(), "stat_payloads"),
+                                       read_table(spark, data_dir(), "weather_payloads"))
+    assert _plan(rejects).count("FileScan parquet") == 3
+
+
+def test_survey_rows_are_not_shuffled(spark):
+    plan = _plan(jobs.build_nicotine_profiles(spark, data_dir()))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # The one exchange by key belongs to the latest years, one row per group and task.
+    assert plan.count("Exchange hashpartitioning") == 1
