@@ -78,14 +78,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return judge_toxicity(docs, folder).drop("text")
 
 
-def judge_toxicity(docs: DataFrame, folder: str, least: float = 0.5) -> DataFrame:
+def judge_toxicity(docs: DataFrame, folder: str) -> DataFrame:
     """Add the probabilities and ``is_toxic``, by a chain fitted on labelled documents of the folder."""
     spark = docs.sparkSession
     # The sample is bounded, so it is broadcast and no text is shuffled.
     labels = toxicity.sample_labels(read_table(spark, folder, "labels").select("doc_id", *TOXIC_CHAIN), TOXIC_CHAIN)
     labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    scored = toxicity.score(docs, toxicity.fit_chain(labelled, TOXIC_CHAIN))
-    return scored.withColumn("is_toxic", F.col("p_toxic") >= least)
+    chain = toxicity.fit_chain(labelled, TOXIC_CHAIN)
+    return toxicity.score(docs, chain).withColumn("is_toxic", F.col("p_toxic") >= chain["toxic"].threshold)
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:

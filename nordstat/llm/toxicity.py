@@ -1,11 +1,17 @@
 """Toxicity by a chain of linear classifiers.
 
 The categories are predicted one after the other. Each model sees the words of
-a text and the probabilities of the categories before it. For training, those
-probabilities come from models that were fitted without the document's fold, so
-a later model learns how far the earlier ones can be trusted on unseen text.
+a text, the word starts that are frequent in it, and the probabilities of the
+categories before it. For training, those probabilities come from models that
+were fitted without the document's fold, so a later model learns how far the
+earlier ones can be trusted on unseen text. The same probabilities give each
+category the threshold from which a document counts as a case of it.
 
-The models are small: a category's words are those whose share of documents
+Word starts find inflected and compound words, each of which is too rare to be
+learned whole. Clean texts have such starts now and then, so what counts is
+their share of a text's words.
+
+The models are small: a category's features are those whose share of documents
 differs most between its two classes. They are fitted on a bounded sample of
 labelled documents and applied to whole texts with column functions.
 """
@@ -18,14 +24,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nordstat.operators.payloads import pin
+
+START_LETTERS = 5
+# A start is frequent at level k if k words, and k times this share of a text's distinct words, begin with it.
+START_SHARE, START_LEVELS = 0.005, (1, 2, 3)
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Logistic regression on the presence of some words and on earlier probabilities."""
+    """Logistic regression on the presence of some words and word starts and on earlier probabilities."""
 
     intercept: float
-    words: dict[int, float]  # by the word's 64-bit hash
+    words: dict[int, float]  # by the 64-bit hash of the word, or of the start and its level
     earlier: list[float]
+    threshold: float  # least probability of a case
 
 
 @dataclass(frozen=True)
@@ -71,10 +84,36 @@ def fit_logistic(table: np.ndarray, label: np.ndarray, ridge: float = 1.0, steps
     return weights
 
 
-def word_hashes(text: str | Column = "text") -> Column:
-    """Hashes of the distinct words of a whole text in lower case; NULL has none."""
-    body = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.array_distinct(F.transform(F.split(F.lower(body), r"[^\p{L}\p{M}]+"), lambda w: F.xxhash64(w)))
+def add_word_hashes(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
+    """Add ``name``: hashes of the distinct words of a whole text in lower case, and of its frequent word starts."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}]+"))
+    worded = pin(docs.withColumn("__distinct", words), "__distinct")
+    # Equal starts become neighbours, so n of them are there if one equals the one n - 1 places before it.
+    starts = F.sort_array(F.transform(F.filter("__distinct", lambda w: F.char_length(w) >= START_LETTERS),
+                                      lambda w: F.xxhash64(F.substring(w, 1, START_LETTERS))))
+    begun = pin(worded.withColumn("__starts", starts), "__starts")
+
+    def frequent(level: int) -> Column:
+        before = F.greatest(F.lit(level), F.ceil(F.size("__distinct") * F.lit(level * START_SHARE)).cast("int")) - 1
+        found = F.filter("__starts", lambda s, i: F.coalesce(s == F.get("__starts", i - before), F.lit(False)))
+        return F.transform(F.array_distinct(found), lambda s: F.xxhash64(s, F.lit(level)))
+
+    hashes = F.concat(F.transform("__distinct", lambda w: F.xxhash64(w)), *map(frequent, START_LEVELS))
+    return pin(begun.withColumn(name, hashes).drop("__distinct", "__starts"), name)
+
+
+def safe_threshold(p: np.ndarray, label: np.ndarray, most: float = 0.5) -> float:
+    """The lowest threshold, ``most`` at most, that finds no document without the label.
+
+    ``p`` are probabilities from models that have not seen the document. The
+    threshold lies halfway between the surest wrong document and the next right
+    one. Without a labelled case it is 1, so nothing is found.
+    """
+    if not label.any():
+        return 1.0
+    wrong = p[label == 0].max(initial=0.0)
+    right = p[(label == 1) & (p > wrong)]
+    return min(most, float(wrong + right.min()) / 2) if len(right) else most
 
 
 def sample_labels(labels: DataFrame, categories: list[str], most_rows: int = 8000) -> DataFrame:
@@ -91,7 +130,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], most_words: int = 200,
     ``sample_labels``. Their word hashes, but no texts, reach Spark's driver. A
     category that never varies, or has no rows, is learned as a constant.
     """
-    rows = labelled.select(word_hashes().alias("words"), *categories).toArrow().combine_chunks()
+    rows = add_word_hashes(labelled.select("text", *categories), "words").drop("text").toArrow().combine_chunks()
     words = rows["words"].combine_chunks()
     docs = Documents(words.flatten().to_numpy(zero_copy_only=False), np.asarray(words.offsets)[1:] - words.offsets[0].as_py()
                      if len(words) else np.empty(0, np.int64))
@@ -100,18 +139,18 @@ def fit_chain(labelled: DataFrame, categories: list[str], most_words: int = 200,
     for category in categories:
         label = rows[category].to_numpy().astype(float)
 
-        def fit(used: np.ndarray) -> tuple[LinearModel, np.ndarray]:
+        def fit(used: np.ndarray, threshold: float = 0.5) -> tuple[LinearModel, np.ndarray]:
             chosen = docs.telling_words(label, used, most_words)
             table = np.column_stack([docs.presence(chosen), earlier])
             weights = fit_logistic(table[used], label[used])
             model = LinearModel(float(weights[0]), dict(zip(chosen.tolist(), weights[1:len(chosen) + 1].tolist())),
-                                weights[len(chosen) + 1:].tolist())
+                                weights[len(chosen) + 1:].tolist(), threshold)
             return model, 1 / (1 + np.exp(-np.clip(weights[0] + table @ weights[1:], -30, 30)))
 
-        models[category] = fit(np.ones(len(label), dtype=bool))[0]
         unseen = np.zeros(len(label))
-        for k in range(folds if category != categories[-1] else 0):
+        for k in range(folds):
             unseen[fold == k] = fit(fold != k)[1][fold == k]
+        models[category] = fit(np.ones(len(label), dtype=bool), safe_threshold(unseen, label))[0]
         earlier = np.column_stack([earlier, unseen])
     return models
 
@@ -131,7 +170,7 @@ def _probability(model: LinearModel, earlier: list[Column]) -> Column:
 def score(docs: DataFrame, chain: dict[str, LinearModel]) -> DataFrame:
     """Add ``p_<category>`` for every category of the chain, from the whole text alone."""
     names = [f"p_{category}" for category in chain]
-    rows = docs.drop(*names).withColumn("__words", word_hashes())
+    rows = add_word_hashes(docs.drop(*names), "__words")
     for at, (name, model) in enumerate(zip(names, chain.values())):
         rows = rows.withColumn(name, _probability(model, [F.col(x) for x in names[:at]]))
     return rows.drop("__words")

@@ -202,10 +202,28 @@ def test_toxicity_on_unseen_documents(spark):
     assert len(chain["toxic"].earlier) == 1
 
 
+def test_toxicity_is_found_in_every_language(spark):
+    labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.1"), "documents.parquet")).select("doc_id", "text", "lang").join(labels, "doc_id")
+    chain = toxicity.fit_chain(rows.where("doc_id % 2 = 0"), ["quality", "toxic"])
+    found = F.col("p_toxic") >= chain["toxic"].threshold
+    shares = toxicity.score(rows.where("doc_id % 2 = 1"), chain).groupBy("lang", "toxic").agg(F.avg(found.cast("int")).alias("found")).collect()
+    assert len(shares) == 8
+    assert all(r["found"] >= 0.8 if r["toxic"] else r["found"] <= 0.005 for r in shares), shares
+
+
+def test_threshold_leaves_unlabelled_documents_alone():
+    p, label = np.array([0.01, 0.1, 0.3, 0.2, 0.9]), np.array([0, 0, 1, 1, 1])
+    assert toxicity.safe_threshold(p, label) == pytest.approx(0.15)
+    assert toxicity.safe_threshold(p, 1 - label) == 0.5 and toxicity.safe_threshold(p, 0 * label) == 1
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark, docs):
     empty = spark.createDataFrame([], "text string, toxic int")
-    scored = toxicity.score(docs, toxicity.fit_chain(empty, ["toxic"])).collect()
+    chain = toxicity.fit_chain(empty, ["toxic"])
+    scored = toxicity.score(docs, chain).collect()
     assert len(scored) == len(TEXTS) and all(0 <= r["p_toxic"] <= 1 for r in scored)
+    assert not any(r["p_toxic"] >= chain["toxic"].threshold for r in scored)
 
 
 def test_sequences_hold_every_id(docs):
