@@ -69,26 +69,31 @@ def with_next(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame
               most_ranges: int = 4096) -> DataFrame:
     """``derive(rows)`` with ``next``, a struct of its columns in the row with the next lower ``key``.
 
-    The last row gets the first one's. ``derive`` adds columns row by row. Keys
-    are cut into ranges at approximate quantiles, so rows move once, before
-    anything is derived, and no range holds more than its share. Only the first
-    row of each range crosses to another and is derived a second time.
+    The last row gets the first one's. Rows that share a key follow each other,
+    in an order that their content gives, and rows without one come last.
+    ``derive`` adds columns row by row. Keys are cut into ranges at approximate
+    quantiles, so rows move once, before anything is derived, and no range holds
+    more than its share and the rows of one key. Only the first row of each
+    range crosses to another and is derived a second time.
     """
     ranges = max(1, min(most_ranges, rows.count() // rows_per_range))
     steps = [k / ranges for k in range(1, ranges)] or [0.5]
     cuts = rows.agg(F.percentile_approx(key, steps, 10_000).alias("c")).first()["c"] or []
     bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<long>")
-    part = F.size(F.filter(bounds, lambda c: F.col(key) <= c))
-    made = derive(rows.withColumn("__part", part).repartition("__part"))
-    columns = [c for c in made.columns if c != "__part"]
-    order = Window.partitionBy("__part").orderBy(F.desc(key))
+    part = F.size(F.filter(bounds, lambda c: F.coalesce(F.col(key) <= c, F.lit(True))))
+    content = F.xxhash64(*rows.columns)
+    made = derive(rows.withColumns({"__part": part, "__content": content}).repartition("__part"))
+    columns = [c for c in made.columns if c not in ("__part", "__content")]
+    order = Window.partitionBy("__part").orderBy(F.desc(key), F.desc("__content"))
     inside = made.withColumn("next", F.lead(F.struct(*columns)).over(order))
     firsts = rows.groupBy(part.alias("__part")).agg(F.max(key).alias("__key"))
     follow = Window.orderBy("__part")
     # Which row comes after each range's last one: a number per range, so at most ``most_ranges`` rows.
     after = firsts.select(F.col("__part").alias("__of"), F.coalesce(
         F.lead("__key").over(follow), F.min_by("__key", "__part").over(Window.partitionBy())).alias("__key"))
-    heads = derive(rows.join(F.broadcast(after), F.col(key) == F.col("__key")).drop("__key"))
-    heads = heads.select("__of", F.struct(*columns).alias("__head"))
+    # One row per range, however many share its greatest key.
+    first = (rows.join(F.broadcast(after), F.col(key).eqNullSafe(F.col("__key"))).groupBy("__of")
+             .agg(F.max_by(F.struct(*rows.columns), content).alias("__row")))
+    heads = derive(first.select("__of", "__row.*")).select("__of", F.struct(*columns).alias("__head"))
     joined = inside.join(heads, F.col("__part") == F.col("__of"), "left")
     return joined.select(*columns, F.coalesce("next", "__head").alias("next"))

@@ -263,6 +263,22 @@ def test_winnowing_selects_rightmost_minima_and_keeps_the_guarantee(docs):
     assert max(repeated) == max(p for p in range(117) if p % 4 == max(repeated) % 4)
 
 
+def test_next_row_of_repeated_and_missing_keys(spark):
+    keys = [k for k in range(40) for _ in range(3)] + [None] * 2
+    rows = spark.createDataFrame([(k, f"text {i}") for i, k in enumerate(keys)], "id long, text string").repartition(3)
+    found = winnowing.with_next(rows, "id", lambda x: x.withColumn("size", F.length("text")), rows_per_range=10).collect()
+    ordered = sorted(keys, key=lambda k: -1 if k is None else k, reverse=True)
+    assert Counter((r["id"], r["next"]["id"]) for r in found) == Counter(zip(ordered, ordered[1:] + ordered[:1]))
+    assert {r["text"] for r in found} == {r["next"]["text"] for r in found} == {f"text {i}" for i in range(len(keys))}
+
+
+def test_edit_resistance_of_a_table_delivered_twice(spark, tmp_path):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet"))
+    docs.unionByName(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = Counter(r["doc_id"] for r in queries.edit_resistance(spark, str(tmp_path)).select("doc_id").collect())
+    assert found == Counter({r["doc_id"]: 2 for r in docs.select("doc_id").collect()})
+
+
 def test_languages_of_held_out_documents(spark, docs):
     found = queries.document_languages(spark, data_dir("sf0.1")).where("held_out")
     lang = spark.read.parquet(os.path.join(data_dir("sf0.1"), "documents.parquet")).select("doc_id", "lang")
