@@ -27,12 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the least id, of each group of near copies.
+    """Keep exactly one row, one with the least id, of each group of near copies.
 
-    Rows that share an id count as one document; rows without an id all stay.
+    Ids may repeat or be missing, so rows are told apart by a number of their
+    own; a row without an id is kept only if its whole group has none.
     """
-    groups = simhash.group_near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Stored with the rows, as numbers given anew in a second reading could differ.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row").alias("key"), "text")
+    groups = simhash.group_near_duplicates(keyed, "key", shingle_words=3, max_bits=3)
+    copies = groups.where("key != component_id").select("key.__row")
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from nordstat.llm import (language_id, mixing, packing, quality_rules, queries, sharding, simhash, token_counts,
                           token_output, toxicity, winnowing)
 from nordstat.llm.tokens import WordEncoder
@@ -192,6 +193,15 @@ def test_near_duplicates_of_odd_texts(docs):
     assert len(got) == len(TEXTS) and got[0] == got[1] == got[2] == 0 and got[7] == 6
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    # Made up for the test: ids that repeat or are missing.
+    first, second, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("red", "green", "blue"))
+    rows = [(1, first), (1, first), (2, first), (2, second), (None, second), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, first), (2, second), (None, third)])
+
+
 def test_toxicity_on_unseen_documents(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
     rows = spark.read.parquet(os.path.join(data_dir("sf0.1"), "documents.parquet")).select("doc_id", "text").join(labels, "doc_id")
