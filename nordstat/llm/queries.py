@@ -7,14 +7,15 @@ returns one row per document, piece or sequence.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nordstat.llm import (language_id, mixing, packing, quality_rules, sharding, simhash, token_output, toxicity,
-                          winnowing)
+from nordstat.llm import (language_id, lexical_search, mixing, packing, page_archive, phrases, quality_rules, sharding,
+                          simhash, token_output, toxicity, winnowing)
 from nordstat.llm.numbering import number_rows
-from nordstat.llm.storage import stored
+from nordstat.llm.storage import shared_folder, stored
 from nordstat.llm.token_counts import count_tokens
 from nordstat.sources.tables import read_table
 
@@ -118,3 +119,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     profiles = language_id.learn_profiles(docs.where(~F.col("held_out")))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every page, read back from web archives that all pages were written to."""
+    path = f"{shared_folder(spark)}/pages-{uuid.uuid4().hex}"
+    page_archive.archive_pages(read_table(spark, folder, "pages"), path)
+    return page_archive.read_pages(spark, path)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return phrases.mine_collocations(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, to find where a test set may have leaked into the corpus."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
