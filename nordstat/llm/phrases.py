@@ -28,6 +28,8 @@ from nordstat.llm.words import Words, separators, split_words
 
 WORDS = separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 SIEVE_BITS = 27
+# Occurrences handled at once, unless one text has more.
+PART_SIZE = 1_000_000
 RELATION = "gaps array<int>, ids array<long>"
 RANK_PARTS = 64
 
@@ -84,6 +86,16 @@ def _relation(position: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> pa.Rec
                                        "ids": pa.ListArray.from_arrays(offsets, pa.array(ids))})
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a relation in parts of bounded size."""
+    for batch in batches:
+        ends, start = np.cumsum(batch["ids"].value_lengths().to_numpy(), dtype=np.int64), 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PART_SIZE, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Occurrences one position apart: positions and ids of the first, ids of the second; and how many each text has."""
     # The first gap of a text is at least 2, so no two texts are joined.
@@ -96,7 +108,7 @@ def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every phrase that is one word longer than those of the relation."""
-    for batch in batches:
+    for batch in _parts(batches):
         _, left, right, _ = _neighbours(batch)
         if len(left):
             coded = pa.array(np.concatenate([left, right])).dictionary_encode()
@@ -131,7 +143,7 @@ def _occurrences_of_pairs(relation: DataFrame, pairs: DataFrame) -> DataFrame:
     sieve = relation.sparkSession.sparkContext.broadcast(_sieve(pairs))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             position, left, right, ends = _neighbours(batch)
             ids = pair_ids(left, right)
             kept = np.flatnonzero(_passes(sieve.value, ids))
