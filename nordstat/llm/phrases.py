@@ -29,8 +29,8 @@ from nordstat.llm.words import Words, separators, split_words
 WORDS = separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 SIEVE_BITS = 27
 # Occurrences handled at once, unless one text has more.
-PART_SIZE = 1_000_000
-RELATION = "gaps array<int>, ids array<long>"
+PART_SIZE = 300_000
+RELATION = "gaps array<tinyint>, ids array<long>"
 RANK_PARTS = 64
 
 
@@ -79,8 +79,11 @@ def _passes(sieve: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _relation(position: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """One row per text, up to each of ``ends``: the distance of every occurrence from the one before, and its id."""
-    gaps = np.diff(position, prepend=-2).astype(np.int32)
+    """One row per text, up to each of ``ends``: the distance of every occurrence from the one before, and its id.
+
+    Only a distance of 1 matters later on, so the others are cut to a byte.
+    """
+    gaps = np.minimum(np.diff(position, prepend=-2), 127).astype(np.int8)
     offsets = pa.array(np.concatenate([[0], np.unique(ends[ends > 0])]).astype(np.int32))
     return pa.RecordBatch.from_pydict({"gaps": pa.ListArray.from_arrays(offsets, pa.array(gaps)),
                                        "ids": pa.ListArray.from_arrays(offsets, pa.array(ids))})

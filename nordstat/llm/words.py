@@ -68,7 +68,7 @@ def _slices(texts: pa.Array, cut: re.Pattern, limit: int) -> Iterator[tuple[int,
         row += 1
 
 
-def split_words(texts: pa.Array, by: Separators, limit: int = 3_000_000) -> Iterator[Words]:
+def split_words(texts: pa.Array, by: Separators, limit: int = 1_000_000) -> Iterator[Words]:
     """The words of every text with A-Z in lower case, slice by slice; NULL has none."""
     for first, data, ends in _slices(texts, by.cut, limit):
         kinds = by.kinds[data]
