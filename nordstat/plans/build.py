@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nordstat.lookups import FIRST_YEAR
 from nordstat.plans import ingest, marts, staging
+from nordstat.schemas import RAW_LONG_TABLES
 from nordstat.sources.store import LoadResult, TableStore, publish_view
 from nordstat.sources.tables import read_table, read_wide
 
@@ -43,39 +44,40 @@ MART_TABLES = ("mart_retail_index", "mart_weather_retail", "mart_consumer_trends
                "mart_search_regional")
 
 
-def publish_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Publish every staging model over the raw tables in ``folder`` as a session view."""
-    raw = {name: read_table(spark, folder, name) for name in
-           ("eurostat_retail", "national_retail", "consumer_confidence", "buying_online",
-            "weather_daily", "search_weekly", "search_regional", "top_terms", "nicotine_survey")}
+def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw tables in ``folder`` that staging reads."""
+    return {name: read_table(spark, folder, name) for name in RAW_LONG_TABLES}
+
+
+def publish_staging(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish every staging model whose raw table is given as a session view."""
     models = {
-        "stg_retail_trade": staging.stg_retail_trade(raw["eurostat_retail"]),
-        "stg_national_retail": staging.stg_national_retail(raw["national_retail"]),
-        "stg_confidence": staging.stg_confidence(raw["consumer_confidence"]),
-        "stg_buying_online": staging.stg_buying_online(raw["buying_online"]),
-        "stg_weather": staging.stg_weather(raw["weather_daily"]),
-        "stg_search_weekly": staging.stg_search_weekly(raw["search_weekly"]),
-        "stg_search_regional": staging.stg_search_regional(raw["search_regional"]),
-        "stg_top_terms": staging.stg_top_terms(raw["top_terms"]),
-        "stg_demographics": staging.stg_demographics_from_survey(raw["nicotine_survey"]),
+        "stg_retail_trade": ("eurostat_retail", staging.stg_retail_trade),
+        "stg_national_retail": ("national_retail", staging.stg_national_retail),
+        "stg_confidence": ("consumer_confidence", staging.stg_confidence),
+        "stg_buying_online": ("buying_online", staging.stg_buying_online),
+        "stg_weather": ("weather_daily", staging.stg_weather),
+        "stg_search_weekly": ("search_weekly", staging.stg_search_weekly),
+        "stg_search_regional": ("search_regional", staging.stg_search_regional),
+        "stg_top_terms": ("top_terms", staging.stg_top_terms),
+        "stg_demographics": ("nicotine_survey", staging.stg_demographics_from_survey),
     }
-    return {name: publish_view(df, name) for name, df in models.items()}
+    return {name: publish_view(model(raw[table]), name) for name, (table, model) in models.items() if table in raw}
 
 
-def build_all_marts(spark: SparkSession, folder: str, store: TableStore | None = None,
+def build_all_marts(spark: SparkSession, store: TableStore, raw: dict[str, DataFrame],
                     on_written: Callable[[str], None] | None = None,
                     workers: int = CONCURRENT_JOBS) -> list[LoadResult]:
-    """Publish the staging views, then build the seven marts in dependency order.
+    """Publish the staging views over the ``raw`` tables, then build the seven marts in dependency order.
 
     ``mart_weather_retail`` reads the stored ``mart_retail_index``, so the
     index is written (and committed) first. ``on_written`` is called after
     each mart is committed.
     """
-    store = store or TableStore.for_folder(spark, folder)
-    publish_staging(spark, folder)
+    publish_staging(raw)
     view = spark.table
     # The text date prunes row groups at the scan, which the view's derived year cannot.
-    weather_from_2014 = staging.stg_weather(read_table(spark, folder, "weather_daily").where(f"date >= '{FIRST_YEAR}-01-01'"))
+    weather_from_2014 = staging.stg_weather(raw["weather_daily"].where(f"date >= '{FIRST_YEAR}-01-01'"))
     plans: list[tuple[str, Callable[[], DataFrame]]] = [
         ("mart_retail_index", lambda: marts.mart_retail_index(view("stg_national_retail"),
                                                               view("stg_retail_trade"))),

@@ -413,21 +413,22 @@ def ingest_search_regional(payloads: DataFrame, run_ts=None) -> Ingested:
 
 # -- parallel arrays -------------------------------------------------------------
 def ingest_weather(weather_payloads: DataFrame, run_ts=None, start_date: str | None = None,
-                   end_date=None) -> Ingested:
+                   end_date=None, keep: tuple[str, ...] = ()) -> Ingested:
     """Daily weather responses (parallel arrays) -> one row per station and day.
 
     ``start_date``/``end_date`` (inclusive, ISO text or a date column such as
     ``date_at_offset()``) narrow the days kept, as a request window would.
+    ``keep`` names columns of the payload to carry along.
     """
     parsed = arrays.with_daily(weather_payloads)
     checked = pin(parsed.withColumn("_problem", first_problem(
         _base_checks() + [("bad_shape", ~arrays.arrays_aligned())])), "_problem")
     days = arrays.array_rows(checked.filter(F.col("_problem").isNull()),
-                             ["payload_id", "city", "country_code"])
+                             ["payload_id", "city", "country_code", *keep])
     if start_date is not None or end_date is not None:
         days = days.filter(in_date_range("date", start_date, end_date))
     rows = days.select("payload_id", "date", *arrays.WEATHER_MEASURES, "weathercode", "city",
-                       "country_code", stamp(run_ts).alias("ingested_at"))
+                       "country_code", *keep, stamp(run_ts).alias("ingested_at"))
     return Ingested(rows, _rejects(checked, F.col("_problem"), "weather_payloads"))
 
 

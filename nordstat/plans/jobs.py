@@ -323,7 +323,7 @@ def stg_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
 def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staging views and build the seven marts; one row per mart with its rows."""
     from nordstat.plans import build
-    return build.report(spark, build.build_all_marts(spark, folder))
+    return build.report(spark, build.build_all_marts(spark, _store(spark, folder), build.raw_tables(spark, folder)))
 
 
 def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -590,3 +590,57 @@ def retail_index_rebased(spark: SparkSession, folder: str) -> DataFrame:
     """Best available retail index with every series on the base 2021 = 100."""
     from nordstat.plans import panels
     return panels.retail_index_rebased(stg_national_retail(spark, folder), _raw(spark, folder, "eurostat_retail"))
+
+
+# -- from landed data to marts -------------------------------------------------------
+def refresh_from_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every raw table from its latest good load, build the seven marts on them and return the weather mart."""
+    from nordstat.plans import refresh
+    store = TableStore(spark, f"{_store(spark, folder).root}/refreshed")
+    refresh.refresh(spark, refresh.Landed.of(spark, folder), store)
+    return store.read("mart_weather_retail").orderBy(*marts.MART_ORDER["mart_weather_retail"])
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the marts gained and lost since the start of the latest month."""
+    from nordstat.plans import refresh
+    root = _store(spark, folder).root
+    return refresh.refresh_changes(spark, refresh.Landed.of(spark, folder), TableStore(spark, f"{root}/refreshed"),
+                                   lambda date: TableStore(spark, f"{root}/refreshed-before-{date}"))
+
+
+def retail_index_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The best available retail index as known at the start of each month."""
+    from nordstat.plans import history, ingest, refresh
+    payloads, store = _raw(spark, folder, "stat_payloads"), _store(spark, folder)
+    national = ingest.ingest_national_stats(payloads, F.lit(None).cast("timestamp")).rows
+    timed = (staging.stg_national_retail(national.drop("ingested_at").join(refresh.run_times(payloads), "batch_id")
+                                         .withColumnRenamed("loaded_at", "ingested_at")))
+    extracts = ingest.ingest_retail_bulk(read_wide(spark, folder)).withColumnRenamed("index_value", "retail_index")
+    store.write(history.known_values(timed, "national", F.col("ingested_at"), F.col("data_source")).unionByName(
+        history.known_values(extracts, "extract", F.col("extracted_at"), F.lit("Eurostat"))), "retail_values_known")
+    return history.retail_index_as_of(store.read("retail_values_known"), "national")
+
+
+def country_weather_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly weather per country, every area counted once."""
+    from nordstat.plans import estimates, refresh
+    return estimates.country_weather_weighted(refresh.latest_days(_raw(spark, folder, "weather_payloads")))
+
+
+def online_buying_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Online-buying shares as a smooth monthly series."""
+    from nordstat.plans import estimates
+    return estimates.online_buying_monthly(stg_buying_online(spark, folder))
+
+
+def search_interest_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which search interest moved to a lasting new level."""
+    from nordstat.plans import estimates
+    return estimates.search_interest_breaks(stg_search_weekly(spark, folder))
+
+
+def top_terms_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Top search terms that concern each product."""
+    from nordstat.plans import terms
+    return terms.top_terms_by_product(stg_top_terms(spark, folder))
