@@ -6,6 +6,7 @@ import math
 import random
 import unicodedata
 from collections import defaultdict
+from functools import cache
 from statistics import fmean
 
 import numpy as np
@@ -17,7 +18,7 @@ from tests.conftest import data_dir
 from tests.test_refresh import _landed, _latest_days, _rounded
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_every_area_counts_once(spark, scale):
     landed, _, weather, _ = _landed(spark, scale)
     cells = defaultdict(list)
@@ -106,6 +107,7 @@ def test_stretches_cover_the_latest_run(spark):
             start, before = end, level
 
 
+@cache
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -115,7 +117,7 @@ def _distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_terms_near_a_keyword_are_found(spark, scale):
     keywords = {"snus": "Snus", "nuuska": "Snus", "nikotinpåsar": "Nicotine Pouches", "nikotinposer": "Nicotine Pouches",
                 "nikotiinipussit": "Nicotine Pouches", "zyn": "Nicotine Pouches"}

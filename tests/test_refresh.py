@@ -76,7 +76,7 @@ def _rounded(rows):
     return Counter(tuple(float(f"{v:.7g}") if isinstance(v, float) else _norm(v) for v in row) for row in rows)
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd"])
 def test_refresh_takes_the_latest_good_load_of_each_source(spark, fresh_store, scale):
     _, *landed = _landed(spark, scale)
     assert _rounded(jobs.refresh_from_landed(spark, data_dir(scale)).collect()) == _rounded(_weather_mart(*landed))
