@@ -398,15 +398,22 @@ def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 def weather_latest_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the weather loads into the stored ``weather_daily_latest`` keyed by (city, date).
 
-    The stored table and the landed rows are merged by ``max_by(ingested_at)``,
-    so rerunning the merge over the same loads leaves the table unchanged.
+    Only months whose landed rows have changed since the last run are merged and rewritten.
     """
     from nordstat.plans import reports
-    store = _store(spark, folder)
-    existing = store.read("weather_daily_latest") if store.exists("weather_daily_latest") else None
-    rows = _raw(spark, folder, "weather_daily").filter(F.col("date").isNotNull())
-    store.write(reports.merge_latest(existing, rows, reports.WEATHER_KEYS), "weather_daily_latest")
-    return store.read("weather_daily_latest")
+    store, state = _store(spark, folder), "weather_months_loaded"
+    rows = _raw(spark, folder, "weather_daily")
+    landed = reports.month_marks(rows)
+    if store.exists(state):
+        landed = landed.exceptAll(store.read(state))
+    changed = [row["month"] for row in landed.select("month").collect()]
+    if changed:
+        # The text dates let the scan skip the row groups of other months.
+        first, last = (f"{month // 100:04d}-{month % 100:02d}" for month in (min(changed), max(changed)))
+        reports.merge_weather(store, rows.where((F.col("date") >= first) & (F.col("date") <= f"{last}-31")
+                                                & reports.month_number("date").isin(changed)))
+        store.write(reports.month_marks(rows), state)
+    return reports.stored_weather(store, rows.schema)
 
 
 def weather_monthly_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -644,3 +651,19 @@ def top_terms_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Top search terms that concern each product."""
     from nordstat.plans import terms
     return terms.top_terms_by_product(stg_top_terms(spark, folder))
+
+
+def regions_seen_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions with search interest in any span of load months, from a stored summary per load.
+
+    Loads newer than the last one summarized are added; the last one is read again, as it may have been cut short.
+    """
+    from nordstat.plans import regions
+    from nordstat.sources.partitions import path_exists
+    rows, path = _raw(spark, folder, "search_regional"), f"{_store(spark, folder).root}/region_summaries"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        last = spark.read.parquet(path).agg(F.max("ingested_at")).first()[0]
+        rows = rows.where(F.col("ingested_at") >= last) if last else rows
+    # A load summarized twice counts once, as summaries merge like sets.
+    regions.summarize_loads(staging.stg_search_regional(rows)).write.mode("append").parquet(path)
+    return regions.regions_seen_between(spark.read.parquet(path))

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nordstat.functions import nan_to_null
 from nordstat.lookups import FIRST_YEAR
 from nordstat.operators.payloads import body_is_json
+from nordstat.sources.partitions import path_exists, upsert_partitions
+from nordstat.sources.store import TableStore
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -128,18 +130,40 @@ def latest_versions(rows: DataFrame, keys: list[str], order: str = "ingested_at"
                            for c in columns])
 
 
-def merge_latest(existing: DataFrame | None, updates: DataFrame, keys: list[str],
-                 order: str = "ingested_at") -> DataFrame:
-    """Upsert ``updates`` into ``existing`` keeping the newest version of each key."""
-    combined = updates if existing is None else existing.unionByName(updates)
-    return latest_versions(combined, keys, order)
+WEATHER_KEYS = ["city", "date"]
 
 
-WEATHER_KEYS = ["city", "date"]
+LATEST_WEATHER = "weather_daily_latest"
+
+
+def month_number(day: str) -> Column:
+    """``202401`` for a date in January 2024; dates are ISO text."""
+    return (F.substring(day, 1, 4).cast("int") * 100 + F.substring(day, 6, 2).cast("int")).alias("month")
+
+
+def month_marks(weather_daily: DataFrame) -> DataFrame:
+    """Rows of each month and the sum of their hashes, to tell whether any have come or changed."""
+    content = F.xxhash64(*weather_daily.columns).cast("decimal(20,0)")
+    return weather_daily.where(F.col("date").isNotNull()).groupBy(month_number("date")).agg(
+        F.count("*").alias("rows"), F.sum(content).cast("string").alias("content"))
+
+
+def merge_weather(store: TableStore, updates: DataFrame) -> list[int]:
+    """Upsert daily rows by (city, date) into the stored latest versions; returns the months rewritten."""
+    dated = updates.where(F.col("date").isNotNull()).withColumn("month", month_number("date"))
+    return upsert_partitions(f"{store.root}/{LATEST_WEATHER}_by_month", dated, "month", lambda rows: latest_versions(rows, WEATHER_KEYS))
+
+
+def stored_weather(store: TableStore, schema: StructType) -> DataFrame:
+    """The latest versions stored so far, with the columns of ``schema``."""
+    path = f"{store.root}/{LATEST_WEATHER}_by_month"
+    if not path_exists(store.spark, path):
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.parquet(path).select(*schema.names)
 
 
 def weather_latest(weather_daily: DataFrame) -> DataFrame:
-    return merge_latest(None, weather_daily.filter(F.col("date").isNotNull()), WEATHER_KEYS)
+    return latest_versions(weather_daily.filter(F.col("date").isNotNull()), WEATHER_KEYS)
 
 
 def weather_monthly_by_city(latest: DataFrame) -> DataFrame:

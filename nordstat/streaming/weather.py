@@ -11,7 +11,6 @@ from nordstat.sources.store import TableStore
 from nordstat.streaming.common import checkpoint_location, run_until_idle, stream_table
 
 MONTHLY_TABLE = "weather_monthly_stream"
-LATEST_TABLE = "weather_daily_latest"
 
 
 def monthly_weather_stream(spark: SparkSession, folder: str, store: TableStore,
@@ -43,18 +42,17 @@ def latest_weather_stream(spark: SparkSession, folder: str, store: TableStore,
                           timeout_s: float | None = None) -> DataFrame:
     """Merge streamed daily weather into a table keyed by (city, date), newest load wins.
 
-    Each micro-batch is merged with the stored table by ``max_by`` on
-    ``ingested_at``, so a row arriving late with an older load time never
-    replaces a newer one, and replaying a batch changes nothing.
+    Each micro-batch is merged with the stored months it touches, and no others
+    are rewritten. The greatest ``ingested_at`` wins, so a row arriving late with an
+    older load time never replaces a newer one, and replaying a batch changes nothing.
     """
     rows = stream_table(spark, folder, "weather_daily", max_files_per_trigger).filter(
         F.col("date").isNotNull())
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        existing = store.read(LATEST_TABLE) if store.exists(LATEST_TABLE) else None
-        store.write(reports.merge_latest(existing, batch, reports.WEATHER_KEYS), LATEST_TABLE)
+        reports.merge_weather(store, batch)
 
     run_until_idle(rows.writeStream.foreachBatch(merge)
-                   .option("checkpointLocation", checkpoint_location(spark, store, LATEST_TABLE)),
+                   .option("checkpointLocation", checkpoint_location(spark, store, f"{reports.LATEST_WEATHER}_by_month")),
                    timeout_s)
-    return store.read(LATEST_TABLE)
+    return reports.stored_weather(store, rows.schema)

@@ -72,8 +72,8 @@ def test_latest_stream_never_takes_an_older_version(spark):
     newest_first = daily.take(order)
     for i, part in enumerate(_slices(newest_first, 4)):
         _deliver(folder, "weather_daily", part, i)
-        weather.latest_weather_stream(spark, folder, store)
-    got = {(r.city, r.date): r.ingested_at for r in store.read(weather.LATEST_TABLE).collect()}
+        latest = weather.latest_weather_stream(spark, folder, store)
+    got = {(r.city, r.date): r.ingested_at for r in latest.collect()}
     want = {(r.city, r.date): r.ingested_at
             for r in reports.weather_latest(read_table(spark, SOURCE, "weather_daily")).collect()}
     assert got == want
