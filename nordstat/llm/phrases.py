@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,15 +115,21 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _parts(batches):
         _, left, right, _ = _neighbours(batch)
         if len(left):
-            coded = pa.array(np.concatenate([left, right])).dictionary_encode()
-            code, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy()
-            pair, times = np.unique(code[:len(left)] * len(names) + code[len(left):], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"left": names[pair // len(names)], "right": names[pair % len(names)], "times": times})
+            ids, times = np.unique(pair_ids(left, right), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"id": ids, "times": times})
 
 
-def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("id", pa.array(pair_ids(batch["left"].to_numpy(), batch["right"].to_numpy())))
+def _pairs_behind(relation: DataFrame, sieve: Broadcast) -> DataFrame:
+    """The two parts of every phrase that passes the sieve."""
+    def behind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            _, left, right, _ = _neighbours(batch)
+            ids = pair_ids(left, right)
+            kept = np.flatnonzero(_passes(sieve.value, ids))
+            found, first = np.unique(ids[kept], return_index=True)
+            yield pa.RecordBatch.from_pydict({"id": found, "left": left[kept[first]], "right": right[kept[first]]})
+
+    return relation.mapInArrow(behind, "id long, left long, right long").dropDuplicates(["id"])
 
 
 def _occurrences_of_words(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -142,9 +149,7 @@ def _occurrences_of_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     return texts.mapInArrow(occurrences, RELATION)
 
 
-def _occurrences_of_pairs(relation: DataFrame, pairs: DataFrame) -> DataFrame:
-    sieve = relation.sparkSession.sparkContext.broadcast(_sieve(pairs))
-
+def _occurrences_of_pairs(relation: DataFrame, sieve: Broadcast) -> DataFrame:
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             position, left, right, ends = _neighbours(batch)
@@ -171,16 +176,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     levels, inside = [named], []
     relation = stored(_occurrences_of_words(texts, named), "occurrences")
     for size in range(2, max_words + 1):
-        pairs = stored(relation.mapInArrow(count_pairs, "left long, right long, times long").groupBy("left", "right")
-                       .agg(F.sum("times").alias("a")).where(f"a >= {min_count}")
-                       .mapInArrow(_name_pairs, "left long, right long, a long, id long"), "pairs")
+        often = stored(relation.mapInArrow(count_pairs, "id long, times long").groupBy("id")
+                       .agg(F.sum("times").alias("a")).where(f"a >= {min_count}"), "pair-counts")
+        sieve = docs.sparkSession.sparkContext.broadcast(_sieve(often))
+        pairs = stored(_pairs_behind(relation, sieve).join(often, "id"), "pairs")
         inside.append(pairs.select(F.explode(F.array("left", "right")).alias("id"), "a"))
         first = levels[-1].select(F.col("id").alias("left"), "lang", "phrase")
         last = levels[-1].select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("word"))
         levels.append(stored(pairs.join(first, "left").join(last, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size).alias("size"), "a"), "phrases"))
         if size < max_words:
-            relation = stored(_occurrences_of_pairs(relation, pairs), "occurrences")
+            relation = stored(_occurrences_of_pairs(relation, sieve), "occurrences")
     found, longer = levels[0], None
     for level in levels[1:]:
         found = found.unionByName(level)
