@@ -15,6 +15,10 @@ from nordstat.llm.queries import judge_toxicity, tokenizer_file
 from nordstat.llm.storage import stored
 from nordstat.sources.tables import read_table
 
+# Share of all words that the source mix keeps. Sources can only come near their targets
+# if the common ones are sampled; a larger share leaves less room for that.
+MIXED_SHARE = 0.5
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the weighted quality rules find good."""
@@ -41,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics come near their target weights."""
-    return mixing.mix(stored(mixing.describe(docs), "described")).where("sampled").select(docs.columns)
+    """Sample documents with ``MIXED_SHARE`` of all words, so that sources, languages and topics come near their target weights."""
+    return mixing.mix(stored(mixing.describe(docs), "described"), keep=MIXED_SHARE).where("sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
