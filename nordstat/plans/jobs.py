@@ -667,3 +667,21 @@ def regions_seen_between(spark: SparkSession, folder: str) -> DataFrame:
     # A load summarized twice counts once, as summaries merge like sets.
     regions.summarize_loads(staging.stg_search_regional(rows)).write.mode("append").parquet(path)
     return regions.regions_seen_between(spark.read.parquet(path))
+
+
+def search_interest_common_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """All search requests joined into one weekly series per country and keyword."""
+    from nordstat.plans import scales
+    return scales.search_interest_common_scale(stg_search_weekly(spark, folder))
+
+
+def retail_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """The retail index beside its estimate, also for months not yet published."""
+    from nordstat.plans import nowcast
+    return nowcast.retail_nowcast(retail_index_rebased(spark, folder), country_month_panel(spark, folder))
+
+
+def raw_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that the raw tables have had, from a stored history that new fetch runs extend."""
+    from nordstat.plans import states
+    return states.raw_table_history(spark, _raw(spark, folder, "stat_payloads"), _store(spark, folder))
