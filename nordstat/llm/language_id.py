@@ -19,26 +19,48 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 NO_LANGUAGE = "und"
 LONGEST_GRAM = 3
+SLICE = 1_000_000  # characters whose n-grams are in memory at once
 _CHAR_BITS = 21  # enough for any code point, so three fit one 64-bit number
 
 
-def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+def _slice_grams(points: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams that end after the first ``known`` characters, and their counts."""
+    single = points[known:]
+    grams, longer = [single[single > 0]], points
+    for n in range(2, LONGEST_GRAM + 1):
+        longer = longer[:-1] << _CHAR_BITS | points[n - 1:]
+        grams.append(longer[max(known - n + 1, 0):])
+    return np.unique(np.concatenate(grams), return_counts=True)
+
+
+def count_grams(text: str, at_once: int = SLICE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of 1 to 3 characters, as numbers, and their counts.
 
     Letters count in lower case; every run of other characters is one gap (0).
-    Grams that are only a gap are left out.
+    Grams that are only a gap are left out. A long text is counted in slices of
+    ``at_once`` characters, each of which sees the last two characters before it.
     """
-    letters = " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) if not text.isascii() else None
-    if letters is None:
-        letters = " ".join(text.lower().translate(_ASCII_GAPS).split())
-    if not letters:
+    lower, points, found = text.lower(), np.zeros(1, np.int64), []
+    for at in range(0, len(lower) + 1, at_once):
+        part = lower[at:at + at_once]
+        letters = part.translate(_ASCII_GAPS) if part.isascii() else "".join(c if c.isalpha() else " " for c in part)
+        if at + at_once > len(lower):
+            letters += " "
+        new = np.frombuffer(letters.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+        new[new == 32] = 0
+        new = new[(new > 0) | (np.concatenate([points[-1:], new[:-1]]) > 0)]
+        known, points = len(points), np.concatenate([points, new])
+        if len(new):
+            found.append(_slice_grams(points, known))
+        points = points[1 - LONGEST_GRAM:]
+    if len(found) == 1:
+        return found[0]
+    if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    points = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    points[points == 32] = 0
-    grams = [points[points > 0]]
-    for n in range(2, LONGEST_GRAM + 1):
-        grams.append((grams[-1] if n > 2 else points)[:-1] << _CHAR_BITS | points[n - 1:])
-    return np.unique(np.concatenate(grams), return_counts=True)
+    grams, place = np.unique(np.concatenate([grams for grams, _ in found]), return_inverse=True)
+    counts = np.zeros(len(grams), np.int64)
+    np.add.at(counts, place, np.concatenate([counts for _, counts in found]))
+    return grams, counts
 
 
 _ASCII_GAPS = {code: " " for code in range(128) if not chr(code).isalpha()}
@@ -57,11 +79,10 @@ def learn_profiles(docs: DataFrame, size: int = 300) -> dict[str, list[int]]:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # Few texts at a time, as the n-grams of a text take many times its size.
-            for at in range(0, len(batch), 256):
-                for lang, texts in batch.iloc[at:at + 256].groupby("lang")["text"]:
-                    grams, counts = count_grams(" ".join(texts))
-                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+            # Joined texts save calls; only so many are joined that a slice holds them.
+            for (lang, _), texts in batch.groupby(["lang", batch["text"].str.len().cumsum() // SLICE])["text"]:
+                grams, counts = count_grams(" ".join(texts))
+                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
     found = (docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
              .mapInPandas(count, "lang string, gram long, n long")
