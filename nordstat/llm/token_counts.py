@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 # The split pattern published with the rank files of byte-level vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_WORD = 10_000  # bytes; longer words hardly share a prefix, so they stay out of the trie
+
 
 def read_scores(path: str) -> dict[bytes, float]:
     """Unigram log scores of a rank file's pieces: frequency falls as 1 / (rank + 2.7), after Zipf and Mandelbrot."""
@@ -44,25 +46,46 @@ class ForwardTrie:
         self.score, self.pieces = [0.0], [0]
         self.counts.clear()
 
+    def _next(self, text: bytes, end: int, scores: list[float], pieces: list[int]) -> tuple[float, int]:
+        """Score and pieces of the prefix up to ``end``; both lists end with the prefix one byte shorter."""
+        best, count = scores[-1] + self.unknown, pieces[-1] + 1
+        for back in range(min(end, self.longest), 0, -1):
+            piece = self.scores.get(text[end - back:end])
+            if piece is not None and scores[-back] + piece > best:
+                best, count = scores[-back] + piece, pieces[-back] + 1
+        return best, count
+
     def count(self, word: str) -> int:
         """Number of tokens of ``word``; a byte without a piece is a token of its own."""
+        text, scores, pieces = word.encode("utf-8", "replace"), [0.0], [0]
+        if len(text) > LONG_WORD:
+            return self._count_long(text)
         if len(self.score) > self.limit:
             self._clear()
-        text, path = word.encode("utf-8", "replace"), [0]
+        parent = 0
         for end, byte in enumerate(text, 1):
-            node = self.children.get(path[-1] << 8 | byte)
+            node = self.children.get(parent << 8 | byte)
             if node is None:
-                node = self.children[path[-1] << 8 | byte] = len(self.score)
-                best, pieces = self.score[path[-1]] + self.unknown, self.pieces[path[-1]] + 1
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.scores.get(text[start:end])
-                    if piece is not None and self.score[path[start]] + piece > best:
-                        best, pieces = self.score[path[start]] + piece, self.pieces[path[start]] + 1
+                node = self.children[parent << 8 | byte] = len(self.score)
+                best, count = self._next(text, end, scores, pieces)
                 self.score.append(best)
-                self.pieces.append(pieces)
-            path.append(node)
-        self.counts[word] = self.pieces[path[-1]]
-        return self.counts[word]
+                self.pieces.append(count)
+            scores.append(self.score[node])
+            pieces.append(self.pieces[node])
+            parent = node
+        self.counts[word] = pieces[-1]
+        return pieces[-1]
+
+    def _count_long(self, text: bytes) -> int:
+        """The same count outside the trie, with only as many prefixes in memory as a piece can reach back."""
+        scores, pieces = [0.0], [0]
+        for end in range(1, len(text) + 1):
+            best, count = self._next(text, end, scores, pieces)
+            scores.append(best)
+            pieces.append(count)
+            if len(scores) > 2 * self.longest:
+                del scores[:-self.longest], pieces[:-self.longest]
+        return pieces[-1]
 
 
 _tries: dict[str, ForwardTrie] = {}
