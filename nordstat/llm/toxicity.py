@@ -102,18 +102,23 @@ def add_word_hashes(docs: DataFrame, name: str, text: str = "text") -> DataFrame
     return pin(begun.withColumn(name, hashes).drop("__distinct", "__starts"), name)
 
 
-def safe_threshold(p: np.ndarray, label: np.ndarray, most: float = 0.5) -> float:
-    """The lowest threshold, ``most`` at most, that finds no document without the label.
+def safe_threshold(p: np.ndarray, label: np.ndarray, most: float = 0.5, alarm_cost: float = 5.0) -> float:
+    """The threshold, ``most`` at most, that finds most cases when each document found wrongly costs ``alarm_cost`` of them.
 
-    ``p`` are probabilities from models that have not seen the document. The
-    threshold lies halfway between the surest wrong document and the next right
-    one. Without a labelled case it is 1, so nothing is found.
+    ``p`` are probabilities from models that have not seen the document. Some
+    cases always lack their label; they look like wrong finds, but so few among right
+    ones don't outweigh these. The threshold lies halfway to the next document
+    that it leaves out. Without a labelled case it is 1, so nothing is found.
     """
     if not label.any():
         return 1.0
-    wrong = p[label == 0].max(initial=0.0)
-    right = p[(label == 1) & (p > wrong)]
-    return min(most, float(wrong + right.min()) / 2) if len(right) else most
+    levels, place = np.unique(-p, return_inverse=True)
+    worth = np.cumsum(np.bincount(place, weights=np.where(label == 1, 1.0, -alarm_cost)))
+    best = int(np.argmax(worth))
+    if worth[best] <= 0:
+        return most
+    left_out = -levels[best + 1] if best + 1 < len(levels) else 0.0
+    return min(most, float(left_out - levels[best]) / 2)
 
 
 def sample_labels(labels: DataFrame, categories: list[str], most_rows: int = 8000) -> DataFrame:

@@ -312,3 +312,35 @@ def test_empty_tables_and_clashing_columns(docs, operator):
     assert operator(docs.limit(0)).count() == 0
     clash = docs.withColumns({name: F.lit("x") for name in ("kept", "shard", "sequence_id", "simhash", "topic", "score", "found", "vote")})
     assert operator(clash.unionByName(clash)).count() > 0
+
+
+def test_a_few_lost_labels_hardly_move_the_threshold():
+    draw = np.random.default_rng(2)
+    p = np.concatenate([draw.uniform(0, 0.1, 2000), draw.uniform(0.2, 1, 200)])
+    label = np.repeat([0, 1], [2000, 200])
+    lost = label.copy()
+    lost[2000::20] = 0
+    assert toxicity.safe_threshold(p, lost) == pytest.approx(toxicity.safe_threshold(p, label), abs=0.02)
+
+
+def _plain_grams(text):
+    """Every run of up to three characters, with one gap around and between words."""
+    padded = f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} "
+    grams = [padded[at:at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)] if padded.strip() else []
+    return Counter(sum(ord(c) * (c != " ") << 21 * (len(g) - 1 - i) for i, c in enumerate(g)) for g in grams if g.strip())
+
+
+@pytest.mark.parametrize("text", ["", " .. ", "a", "..a", "Ab, cé\n\nd", "ΑΣ ΣΑΣ İx ß", "one two  three 4 five"])
+def test_grams_are_the_same_in_slices(text):
+    for at_once in (1, 2, 3, 5, 1000):
+        grams, counts = language_id.count_grams(text, at_once)
+        assert dict(zip(grams.tolist(), counts.tolist())) == _plain_grams(text)
+
+
+def test_long_words_have_the_counts_of_the_trie(monkeypatch):
+    pieces = {b"a": -1.0, b"ab": -1.5, b"ba": -1.2, b"aba": -2.0, b"bb": -3.0}
+    words = ["".join(np.random.default_rng(n).choice(list("abc"), n)) for n in range(1, 60)]
+    want = [token_counts.ForwardTrie(pieces).count(word) for word in words]
+    monkeypatch.setattr(token_counts, "LONG_WORD", 0)
+    trie = token_counts.ForwardTrie(pieces)
+    assert [trie.count(word) for word in words] == want and len(trie.score) == 1
