@@ -113,8 +113,9 @@ def _columns(fields: dict[str, str]) -> dict[str, str | None]:
 
 def read_records(stream: io.BufferedReader, wanted=lambda columns: True, blocks: bool = True) -> Iterator[dict]:
     """The header columns of every record that is ``wanted``, with its block of bytes under ``block``."""
-    while start := stream.peek(2)[:2]:
-        member = _Member(stream) if start == b"\x1f\x8b" else None
+    # One byte tells a gzip member from a plain record; the buffer may hold no more of it.
+    while start := stream.peek(1)[:1]:
+        member = _Member(stream) if start == b"\x1f" else None
         head = b""
         while HEAD_END not in head:
             part = member.read(4096) if member else stream.readline()

@@ -31,6 +31,18 @@ def test_every_form_of_archive_is_read_alike(raw):
     assert all("block" not in r for r in read(lambda r: True, False)) and len(read(lambda r: True, False)) == 3
 
 
+class _LastByte(io.BufferedReader):
+    """A reader whose buffer never holds more than the first byte of what comes next."""
+
+    def peek(self, size=0):
+        return super().peek(size)[:1]
+
+
+@pytest.mark.parametrize("raw", [b"".join(map(warc.write_record, RECORDS)), _plain(RECORDS)], ids=["sized", "plain"])
+def test_a_record_may_start_at_the_end_of_the_buffer(raw):
+    assert [r["block"] for r in warc.read_records(_LastByte(io.BytesIO(raw)))] == [r["payload"] for r in RECORDS]
+
+
 def test_damaged_archives_are_reported():
     raw = warc.write_record(RECORDS[2])
     for damaged in (raw[:-200], raw[:-8] + b"\0" * 8, b"no archive at all\r\n\r\n"):
