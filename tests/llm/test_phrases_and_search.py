@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -56,6 +57,20 @@ def test_collocations_equal_plain_counting(spark, docs, least, longest, top):
     assert sorted(map(tuple, got.collect())) == _brute_phrases(docs, least, longest, top)
 
 
+def test_counts_alone_name_the_parts_of_a_phrase(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    left, right = draw.integers(-2 ** 63, 2 ** 63, (2, 1000))
+    assert (phrases.last_part(phrases.pair_ids(left, right), left) == right).all()
+    # With two leading bits most candidates are wrong ones.
+    monkeypatch.setattr(phrases, "LEADING_BITS", 2)
+    ids = draw.integers(-2 ** 63, 2 ** 63, 40)
+    parts = spark.createDataFrame([(i, "en", f"w{k}") for k, i in enumerate(ids.tolist())], "id long, lang string, phrase string")
+    pairs = phrases.pair_ids(ids[:-1], ids[1:])
+    often = spark.createDataFrame([(p, (i % 2 ** 64) >> 62, 7) for p, i in zip(pairs.tolist(), ids.tolist())], "id long, leading int, a long")
+    got = {tuple(r) for r in phrases._name_pairs(often, parts).collect()}
+    assert got == {(p, "en", f"w{k} w{k + 1}", 7, *ids[k:k + 2].tolist()) for k, p in enumerate(pairs.tolist())}
+
+
 def test_collocation_scores_pass_64_bits(spark):
     row = spark.createDataFrame([(9 * 10 ** 12, 10 ** 14)], "a long, n long")
     assert int(row.select(phrases._exact("a", "n") * 1000).first()[0]) == 9 * 10 ** 29
