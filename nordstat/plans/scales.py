@@ -2,77 +2,142 @@
 
 Each request puts its own peak at 100, so its figures can only be compared with
 those of another request through weeks that both have.
+
+The scales solve a system of linear equations with one unknown per request. Its
+matrix has an entry per pair of linked requests, so it is never built: conjugate
+gradients only need its product with a vector, and that is a sum over the values.
+One number per request passes through the driver at each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nordstat.operators.layout import deal_rows
+
 KEY = ["country_code", "keyword", "week_start"]
-KEYS_AT_ONCE = 1000
+# Steps go on until logarithms of scales move by less than this.
+PRECISION = 1e-13
 
 
-def _equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The normal equations of the requests' log scales, one sum per pair of requests and batch.
+class Held(NamedTuple):
+    """The positive values of some keys: number of the request, how many, mean logarithm, and place of the key."""
 
-    The level of each key is eliminated first, which leaves the requests of a country as unknowns.
-    """
+    request: np.ndarray
+    times: np.ndarray
+    log: np.ndarray
+    key: np.ndarray
+
+    def above_mean(self, value: np.ndarray) -> np.ndarray:
+        """How far each value lies above the mean of its key, times its weight."""
+        mean = np.bincount(self.key, self.times * value) / np.bincount(self.key, self.times)
+        return self.times * (value - mean[self.key])
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[Held]:
     for batch in batches:
-        for country, keys in batch.groupby("country_code"):
-            for at in range(0, len(keys), KEYS_AT_ONCE):
-                part = keys.iloc[at:at + KEYS_AT_ONCE]
-                seen = np.concatenate(part["requests"].to_numpy())
-                requests, column = np.unique(seen, return_inverse=True)
-                row = np.repeat(np.arange(len(part)), part["requests"].map(len))
-                counts, logs = np.zeros((2, len(part), len(requests)))
-                counts[row, column] = np.concatenate(part["counts"].to_numpy())
-                logs[row, column] = np.concatenate(part["logs"].to_numpy())
-                total = counts.sum(axis=1, keepdims=True)
-                weights = np.diag(counts.sum(axis=0)) - (counts / total).T @ counts
-                right = logs.sum(axis=0) - counts.T @ (logs.sum(axis=1) / total[:, 0])
-                one, other = np.nonzero(counts.T @ counts)
-                yield pd.DataFrame({"country_code": country, "request": requests[one], "other": requests[other],
-                                    "weight": weights[one, other], "right": np.where(one == other, right[one], 0.0)})
-
-
-def solve_scales(equations: pd.DataFrame) -> pd.DataFrame:
-    """Log scale and group of each request of a country; a group is named by its first request."""
-    requests = np.unique(equations["request"])
-    one, other = np.searchsorted(requests, equations["request"]), np.searchsorted(requests, equations["other"])
-    weights, right = np.zeros((len(requests), len(requests))), np.zeros(len(requests))
-    weights[one, other] = equations["weight"]
-    np.add.at(right, one, equations["right"])
-    group, before = np.arange(len(requests)), None
-    while not np.array_equal(group, before):
-        before = group.copy()
-        np.minimum.at(group, one, before[other])
-    # Scales are free up to one factor per group; their logs are made to add up to zero.
-    logs = np.linalg.solve(weights + (group[:, None] == group), right)
-    return pd.DataFrame({"country_code": equations["country_code"].iloc[0], "request": requests, "log_scale": logs, "group": requests[group]})
+        if len(batch):
+            yield Held(*(batch[name].flatten().to_numpy() for name in ("requests", "times", "logs")),
+                       np.repeat(np.arange(len(batch)), batch["requests"].value_lengths().to_numpy()))
+
+
+def _sum_per_request(shared: DataFrame, count: int, part: Callable[[Held], np.ndarray]) -> np.ndarray:
+    """The sum of ``part``, which gives a number for every value, over the values of each request."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(count)
+        for held in _held(batches):
+            total += np.bincount(held.request, part(held), count)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"request": found, "total": total[found]})
+
+    sums = shared.mapInArrow(add_up, "request long, total double").groupBy("request").agg(F.sum("total").alias("total")).toArrow()
+    result = np.zeros(count)
+    result[sums["request"].to_numpy()] = sums["total"].to_numpy()
+    return result
+
+
+def _linked_groups(shared: DataFrame, count: int) -> np.ndarray:
+    """The first request that each request is linked to, directly or through others."""
+    group = np.arange(count)
+    while True:
+        known = shared.sparkSession.sparkContext.broadcast(group)
+
+        def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = known.value.copy()
+            for held in _held(batches):
+                least = np.full(held.key[-1] + 1, count)
+                np.minimum.at(least, held.key, found[held.request])
+                np.minimum.at(found, held.request, least[held.key])
+            changed = np.flatnonzero(found < known.value)
+            yield pa.RecordBatch.from_pydict({"request": changed, "first": found[changed]})
+
+        moved = shared.mapInArrow(lower, "request long, first long").groupBy("request").agg(F.min("first").alias("first")).toArrow()
+        known.destroy()
+        if not len(moved):
+            return group
+        request, first = moved["request"].to_numpy(), moved["first"].to_numpy()
+        # The whole group of a request moves with it.
+        group = group.copy()
+        np.minimum.at(group, group[request], first)
+        np.minimum.at(group, request, first)
+        while (group[group] != group).any():
+            group = group[group]
+
+
+def _log_scales(shared: DataFrame, group: np.ndarray) -> np.ndarray:
+    """The logarithm of each request's scale, by conjugate gradients that run in all groups at once."""
+    count = len(group)
+
+    def per_group(values: np.ndarray) -> np.ndarray:
+        return np.bincount(group, values, count)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Exact sums over a group are zero, as a factor common to all its scales changes nothing.
+        return values - (per_group(values) / np.maximum(per_group(np.ones(count)), 1))[group]
+
+    own = _sum_per_request(shared, count, lambda held: held.times * (1 - held.times / np.bincount(held.key, held.times)[held.key]))
+    own[own <= 0] = 1
+    rest = centred(_sum_per_request(shared, count, lambda held: held.above_mean(held.log)))
+    scales, step = np.zeros(count), rest / own
+    size = per_group(rest * step)
+    while (active := size > PRECISION ** 2 * per_group(own)).any():
+        step[~active[group]] = 0
+        known = shared.sparkSession.sparkContext.broadcast(step)
+        product = centred(_sum_per_request(shared, count, lambda held: held.above_mean(known.value[held.request])))
+        known.destroy()
+        length = np.divide(size, per_group(step * product), out=np.zeros(count), where=active)[group]
+        scales += length * step
+        rest = rest - length * product
+        before, size = size, per_group(rest * rest / own)
+        step = rest / own + np.divide(size, before, out=np.zeros(count), where=active)[group] * step
+    return scales
 
 
 def request_scales(rows: DataFrame) -> DataFrame:
     """``log_scale`` and ``group`` of each request with a positive value; ``request`` is its time in microseconds.
 
     The scales fit all positive values best, in least squares of their logarithms.
-    A task holds one number per pair of a country's linked requests.
     """
-    positive = (rows.where("search_interest > 0").groupBy(*KEY, "request")
-                .agg(F.count("*").cast("double").alias("n"), F.sum(F.ln("search_interest")).alias("log")))
-    shared = (positive.groupBy(*KEY).agg(F.collect_list(F.struct("request", "n", "log")).alias("held"))
+    spark, positive = rows.sparkSession, rows.where("search_interest > 0")
+    requests = positive.select("country_code", "request").distinct().dropna().orderBy("country_code", "request").toArrow()
+    numbers = requests.append_column("number", pa.array(np.arange(len(requests))))
+    # Both groupings contain the key, so the rows are shuffled once.
+    shared = (deal_rows(positive, *KEY).join(F.broadcast(spark.createDataFrame(numbers)), ["country_code", "request"])
+              .groupBy(*KEY, "number").agg(F.count("*").cast("double").alias("n"), F.avg(F.ln("search_interest")).alias("log"))
+              .groupBy(*KEY).agg(F.collect_list(F.struct("number", "n", "log")).alias("held"))
               # Values that only one request has say nothing about its scale.
               .where(F.size("held") > 1)
-              .select("country_code", F.col("held.request").alias("requests"), F.col("held.n").alias("counts"), F.col("held.log").alias("logs")))
-    solved = (shared.mapInPandas(_equations, "country_code string, request long, other long, weight double, right double")
-              .groupBy("country_code", "request", "other").agg(F.sum("weight").alias("weight"), F.sum("right").alias("right"))
-              .groupBy("country_code").applyInPandas(solve_scales, "country_code string, request long, log_scale double, group long"))
-    return (positive.select("country_code", "request").distinct().join(solved, ["country_code", "request"], "left")
-            .select("country_code", "request", F.coalesce("log_scale", F.lit(0.0)).alias("log_scale"), F.coalesce("group", "request").alias("group")))
+              .select(F.col("held.number").alias("requests"), F.col("held.n").alias("times"), F.col("held.log").alias("logs"))).persist()
+    group = _linked_groups(shared, len(requests))
+    scales = _log_scales(shared, group)
+    shared.unpersist()
+    return spark.createDataFrame(requests.append_column("log_scale", pa.array(scales)).append_column("group", pa.array(group)))
 
 
 def search_interest_common_scale(stg_search_weekly: DataFrame) -> DataFrame:
@@ -81,7 +146,7 @@ def search_interest_common_scale(stg_search_weekly: DataFrame) -> DataFrame:
     Requests without a positive value are left out. A week with zeros only is 0.
     """
     rows = stg_search_weekly.select(*KEY, "search_interest", F.unix_micros("ingested_at").alias("request"))
-    scaled = rows.join(request_scales(rows), ["country_code", "request"])
+    scaled = deal_rows(rows, *KEY).join(F.broadcast(request_scales(rows)), ["country_code", "request"])
     levels = scaled.groupBy(*KEY).agg(
         F.avg(F.col("search_interest") * F.exp(-F.col("log_scale"))).alias("level"), F.count_distinct("request").alias("runs"),
         F.min(F.when(F.col("search_interest") > 0, F.col("group"))).alias("group"))

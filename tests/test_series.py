@@ -8,6 +8,7 @@ from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +188,13 @@ def test_estimates_of_short_series():
     assert np.isnan(nowcast.estimates(np.array([np.nan, 100.0]), nothing[:2])).all()
     found = nowcast.estimates(np.array([100.0, np.nan, 100.0, np.nan]), nothing)
     assert np.isnan(found[0]) and found[1:] == pytest.approx([100.0] * 3)
+
+
+def test_many_requests_of_one_country_share_a_scale(spark):
+    # A table with a cell per pair of these requests would take 13 GB.
+    held = spark.range(200_000).selectExpr("id % 40000 AS request", "pmod(xxhash64(id), 25000) AS key").distinct()
+    rows = held.selectExpr("'SE' AS country_code", "concat('term ', key % 100) AS keyword", "date_add(date'2015-01-04', int(key div 100) * 7) AS week_start",
+                           "(1 + key % 50) * (1 + request % 7) / 10 AS search_interest", "timestamp_seconds(request) AS ingested_at")
+    found = scales.search_interest_common_scale(rows).selectExpr("keyword", "week_start", "interest", "runs").toPandas()
+    key = found["keyword"].str[5:].astype(int) + 100 * ((pd.to_datetime(found["week_start"]) - pd.Timestamp("2015-01-04")).dt.days // 7)
+    assert len(found) > 24_000 and np.allclose(found["interest"], 2 * (1 + key % 50), rtol=1e-9) and found["runs"].sum() == held.count()
