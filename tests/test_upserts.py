@@ -67,3 +67,16 @@ def test_regions_in_every_span(spark, fresh_store, scale):
 def test_no_regions_without_loads(spark):
     rows = read_table(spark, data_dir("odd"), "search_regional").limit(0)
     assert regions.regions_seen_between(regions.summarize_loads(rows)).count() == 0
+
+
+def test_duplicates_are_found_without_shuffling_whole_rows(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("ab", "c", 1.0), ("a", "bc", 1.0), ("a", "bc", float("nan")),
+            ("a", "bc", float("nan")), (None, None, None), (None, None, None), ("", None, None)]
+    found = reports.duplicate_rows("t", spark.createDataFrame(rows, "x string, y string, z double"))
+    assert tuple(found.first()) == ("t", 10, 7, 3)
+    assert "hashpartitioning(x" not in table_plan(found)
+    assert tuple(reports.duplicate_rows("t", spark.createDataFrame([], "x string")).first()) == ("t", 0, 0, 0)
+
+
+def table_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
