@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import defaultdict
@@ -9,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from nordstat.operators import layout
 from nordstat.plans import jobs, regions, reports
 from nordstat.sources.store import TableStore
 from nordstat.sources.tables import read_table
@@ -69,6 +71,14 @@ def test_no_regions_without_loads(spark):
     assert regions.regions_seen_between(regions.summarize_loads(rows)).count() == 0
 
 
+def test_days_count_once_in_partial_months(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 7)
+    days = [("SE", city, dt.date(2020, 2, day), 2020, 2) for city, last in (("a", 29), ("b", 28), ("c", 1)) for day in range(1, last + 1)]
+    table = spark.createDataFrame(days + days[:40], "country_code string, city string, date date, year long, month long")
+    assert [tuple(r)[3:] for r in reports.weather_partial_months(table).collect()] == [(29, 3, 1, 29, 2, True)]
+    assert "Expand" not in (plan := table_plan(reports.weather_partial_months(table))) and "hashpartitioning(country_code" in plan
+
+
 def test_duplicates_are_found_without_shuffling_whole_rows(spark):
     rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("ab", "c", 1.0), ("a", "bc", 1.0), ("a", "bc", float("nan")),
             ("a", "bc", float("nan")), (None, None, None), (None, None, None), ("", None, None)]
