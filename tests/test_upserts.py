@@ -37,6 +37,14 @@ def test_one_new_day_rewrites_one_month(spark):
     assert reports.merge_weather(store, day.limit(0)) == []
 
 
+def test_more_rows_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000)
+    days = read_table(spark, data_dir("odd"), "weather_daily")
+    latest = reports.weather_latest(days)
+    sizes = [r["count"] for r in latest.groupBy(F.spark_partition_id()).count().collect()]
+    assert days.count() > 5000 and max(sizes) < 1500
+
+
 def test_weather_loads_are_merged_once(spark, fresh_store):
     folder = data_dir("odd")
     want = sorted(spark_rows(reports.weather_latest(read_table(spark, folder, "weather_daily"))), key=repr)
