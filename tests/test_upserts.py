@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nordstat.operators import layout
 from nordstat.plans import jobs, regions, reports
+from nordstat.sources import partitions
 from nordstat.sources.store import TableStore
 from nordstat.sources.tables import read_table
 from tests.conftest import data_dir, spark_rows
@@ -37,6 +38,20 @@ def test_one_new_day_rewrites_one_month(spark):
     assert reports.merge_weather(store, day.limit(0)) == []
 
 
+def test_large_months_are_cut_into_slices(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 20)
+    store = TableStore(spark, tempfile.mkdtemp())
+    days = spark.range(4000).selectExpr(
+        "concat('city ', id % 50) AS city", "string(date_add(date'2020-01-01', int(id % 80))) AS date", "id AS weathercode",
+        "timestamp_seconds(id) AS ingested_at")
+    assert reports.merge_weather(store, days) == [202001, 202002, 202003]
+    # An older version of a day changes nothing.
+    reports.merge_weather(store, days.where("weathercode < 400"))
+    got = reports.stored_weather(store, days.schema)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(reports.latest_versions(days, reports.WEATHER_KEYS)), key=repr)
+    assert all(len([path for path in _files(store.root) if f"month={month}" in path]) > 1 for month in (202001, 202002, 202003))
+
+
 def test_more_rows_are_merged_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000)
     days = read_table(spark, data_dir("odd"), "weather_daily")
